@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from incrementum.config import DEFAULT, Study
-from incrementum.plans import attribution
+from incrementum.plans import attribution, cohorts, exploration
+from incrementum.session import work_root
 from incrementum.sources.tables import read_source
 
 
@@ -44,3 +45,76 @@ def any_touch_totals_dedup(spark: SparkSession, root: str, study: Study = DEFAUL
 
 def last_touch_attribution(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
     return attribution.last_touch_attribution(_t(spark, root, "impressions"), _t(spark, root, "conversions"), study)
+
+
+# Cohorts ------------------------------------------------------------------------
+
+
+def _psm(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return cohorts.psm_dataset(
+        _t(spark, root, "impressions"),
+        _t(spark, root, "conversions"),
+        _t(spark, root, "site_sessions"),
+        _t(spark, root, "user_features"),
+        study,
+    )
+
+
+def treated_users(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return cohorts.treated_users(_t(spark, root, "impressions"), study)
+
+
+def control_pool(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return cohorts.control_pool(
+        _t(spark, root, "impressions"), _t(spark, root, "site_sessions"), _t(spark, root, "user_features"), study
+    )
+
+
+def build_modelling_table(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Writes treated_users, control_pool and psm_dataset to the work folder's warehouse."""
+    return cohorts.build_modelling_table(
+        spark,
+        _t(spark, root, "impressions"),
+        _t(spark, root, "conversions"),
+        _t(spark, root, "site_sessions"),
+        _t(spark, root, "user_features"),
+        f"{work_root(spark)}/warehouse",
+        study,
+    )
+
+
+def cohort_summary(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return cohorts.cohort_summary(_psm(spark, root, study))
+
+
+def post_exposure_outcome(spark: SparkSession, root: str, study: Study = DEFAULT, days: int = 7) -> DataFrame:
+    return cohorts.post_exposure_outcome(
+        _psm(spark, root, study), treated_users(spark, root, study), _t(spark, root, "conversions"), study, days
+    )
+
+
+# Exploration ----------------------------------------------------------------------
+
+
+def intent_profile(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return exploration.intent_profile(_t(spark, root, "impressions"), _t(spark, root, "user_features"), study)
+
+
+def selection_bias(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return exploration.selection_bias(_psm(spark, root, study))
+
+
+def user_frequency(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return exploration.user_frequency(_t(spark, root, "impressions"), study)
+
+
+def frequency_response(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return exploration.frequency_response(_t(spark, root, "impressions"), _t(spark, root, "conversions"), study)
+
+
+def market_spend_mix(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return exploration.market_spend_mix(_t(spark, root, "impressions"), study)
+
+
+def frequency_cap_waste(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return exploration.frequency_cap_waste(_t(spark, root, "impressions"), study)
