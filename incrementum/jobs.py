@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from incrementum.config import DEFAULT, Study
-from incrementum.plans import attribution, cohorts, exploration
+from incrementum.plans import attribution, cohorts, exploration, matching
 from incrementum.session import work_root
 from incrementum.sources.tables import read_source
 
@@ -118,3 +118,56 @@ def market_spend_mix(spark: SparkSession, root: str, study: Study = DEFAULT) ->
 
 def frequency_cap_waste(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
     return exploration.frequency_cap_waste(_t(spark, root, "impressions"), study)
+
+
+# Matching ---------------------------------------------------------------------------
+
+
+def _scored(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Modelling rows with the fixed score, materialised once for the matchers."""
+    return matching.materialize(matching.scored_rows(_psm(spark, root, study)))
+
+
+def seeded_sample(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return matching.seeded_sample(_psm(spark, root, study), study)
+
+
+def caliper_match(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return matching.caliper_match(_scored(spark, root, study), study)
+
+
+def stratified_match(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return matching.stratified_match(_scored(spark, root, study), study)
+
+
+def stratified_match_exclusive(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return matching.exclusive_match(_scored(spark, root, study), study)
+
+
+def sharded_match(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return matching.stratified_match(_scored(spark, root, study), study, shards=study.shards)
+
+
+def windowed_match(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    psm = _psm(spark, root, study)
+    scored = matching.materialize(matching.scored_rows(psm))
+    sample = matching.seeded_sample(psm, study)
+    return matching.windowed_match(scored, sample, study)
+
+
+def _pairs(spark: SparkSession, root: str, study: Study = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(modelling rows, scored rows, stratified pairs), each materialised once."""
+    psm = matching.materialize(_psm(spark, root, study))
+    scored = matching.materialize(matching.scored_rows(psm))
+    pairs = matching.materialize(matching.stratified_match(scored, study))
+    return psm, scored, pairs
+
+
+def match_rates(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    _, scored, pairs = _pairs(spark, root, study)
+    return matching.match_rates(scored, pairs, study)
+
+
+def matched_pairs(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    psm, _, pairs = _pairs(spark, root, study)
+    return matching.matched_pairs(pairs, psm)
