@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from incrementum.config import DEFAULT, Study
-from incrementum.plans import attribution, cohorts, exploration, matching
+from incrementum.plans import attribution, cohorts, diagnostics, exploration, lift, matching
 from incrementum.session import work_root
 from incrementum.sources.tables import read_source
 
@@ -171,3 +171,106 @@ def match_rates(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataF
 def matched_pairs(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
     psm, _, pairs = _pairs(spark, root, study)
     return matching.matched_pairs(pairs, psm)
+
+
+class _Matched:
+    """Stored intermediate tables of one study run: modelling rows, exposure, scores, pairs.
+
+    Each is written once to the shared checkpoint folder, so the matcher runs
+    once however many results are derived from it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, study: Study = DEFAULT):
+        self.study = study
+        self.treated = matching.materialize(treated_users(spark, root, study))
+        self.psm = matching.materialize(
+            cohorts.psm_dataset(
+                _t(spark, root, "impressions"),
+                _t(spark, root, "conversions"),
+                _t(spark, root, "site_sessions"),
+                _t(spark, root, "user_features"),
+                study,
+                treated=self.treated,
+            )
+        )
+        self.scored = matching.materialize(matching.scored_rows(self.psm))
+        self.pairs = matching.materialize(matching.stratified_match(self.scored, study))
+        self.mp = matching.materialize(matching.matched_pairs(self.pairs, self.psm))
+
+
+# Lift and cost -------------------------------------------------------------------------
+
+
+def segment_lift(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return lift.segment_lift(_Matched(spark, root, study).mp, study)
+
+
+def lift_significance(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return lift.lift_significance(_Matched(spark, root, study).mp)
+
+
+def incremental_cpa(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return lift.incremental_cpa(m.mp, m.treated)
+
+
+def incremental_cpa_full_key(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return lift.incremental_cpa(m.mp, m.treated, full_key=True)
+
+
+def incremental_cpa_extrapolated(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return lift.incremental_cpa_extrapolated(m.mp, m.psm)
+
+
+def portfolio_comparison(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return lift.portfolio_comparison(any_touch_totals(spark, root, study), m.mp, m.treated, study)
+
+
+def frequency_lift(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return lift.frequency_lift(m.mp, m.treated, study)
+
+
+def lift_matrix(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return lift.lift_matrix(lift.segment_lift(_Matched(spark, root, study).mp, study))
+
+
+def segment_spend(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return lift.segment_spend(_psm(spark, root, study))
+
+
+def cpa_comparison(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return lift.cpa_comparison(lift.segment_lift(m.mp, study), lift.segment_spend(m.psm))
+
+
+def channel_incremental_cpa(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return lift.channel_incremental_cpa(m.mp, m.treated)
+
+
+def audience_lift(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return lift.audience_lift(_Matched(spark, root, study).mp)
+
+
+# Diagnostics ---------------------------------------------------------------------------
+
+
+def smd(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return diagnostics.smd(_psm(spark, root, study))
+
+
+def balance_report(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Balance before and after matching; logs a warning for each feature that fails."""
+    m = _Matched(spark, root, study)
+    report = matching.materialize(diagnostics.balance_report(m.psm, m.pairs, study))
+    diagnostics.warn_on_imbalance(report)
+    return report
+
+
+def score_histogram(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return diagnostics.score_histogram(m.psm, m.pairs, matching.fixed_score(), study.hist_bins)
