@@ -9,9 +9,10 @@ whose functions take DataFrames and a `Study` and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incrementum.config import DEFAULT, Study
-from incrementum.plans import attribution, cohorts, diagnostics, exploration, lift, matching
+from incrementum.plans import attribution, cohorts, diagnostics, exploration, features, lift, matching, propensity
 from incrementum.session import work_root
 from incrementum.sources.tables import read_source
 
@@ -274,3 +275,38 @@ def balance_report(spark: SparkSession, root: str, study: Study = DEFAULT) -> Da
 def score_histogram(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
     m = _Matched(spark, root, study)
     return diagnostics.score_histogram(m.psm, m.pairs, matching.fixed_score(), study.hist_bins)
+
+
+# Features and propensity -------------------------------------------------------------------
+
+
+def one_hot_features(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return features.one_hot_features(matching.materialize(_psm(spark, root, study)))
+
+
+def ordinal_features(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return features.ordinal_features(matching.materialize(_psm(spark, root, study)))
+
+
+def standardise_features(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return features.standardise_features(features.one_hot_features(matching.materialize(_psm(spark, root, study))))
+
+
+def propensity_scores(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return propensity.propensity_scores(matching.materialize(_psm(spark, root, study)), study)
+
+
+def propensity_scores_ordinal(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return propensity.propensity_scores_ordinal(matching.materialize(_psm(spark, root, study)), study)
+
+
+def logit_scores(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Clipped log-odds of a stand-in probability, prior purchases / 20, which hits both ends."""
+    psm = _psm(spark, root, study)
+    return propensity.logit_scores(psm, F.col("n_prior_purchases") / F.lit(20.0), study)
+
+
+def propensity_auc(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """AUC of the fixed stand-in score against treatment."""
+    scored = matching.materialize(matching.scored_rows(_psm(spark, root, study)))
+    return propensity.propensity_auc(spark, scored)

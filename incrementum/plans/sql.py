@@ -19,6 +19,7 @@ MODULES = (
     "incrementum.plans.cohorts",
     "incrementum.plans.exploration",
     "incrementum.plans.features",
+    "incrementum.plans.propensity",
     "incrementum.plans.matching",
     "incrementum.plans.diagnostics",
     "incrementum.plans.lift",
