@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incrementum.config import DEFAULT, Study
-from incrementum.plans import attribution, cohorts, diagnostics, exploration, features, lift, matching, propensity
+from incrementum.plans import (
+    attribution,
+    budget,
+    cohorts,
+    diagnostics,
+    exploration,
+    features,
+    lift,
+    matching,
+    planning,
+    propensity,
+    validation,
+)
 from incrementum.session import work_root
 from incrementum.sources.tables import read_source
 
@@ -310,3 +322,75 @@ def propensity_auc(spark: SparkSession, root: str, study: Study = DEFAULT) -> Da
     """AUC of the fixed stand-in score against treatment."""
     scored = matching.materialize(matching.scored_rows(_psm(spark, root, study)))
     return propensity.propensity_auc(spark, scored)
+
+
+# Budget scenarios --------------------------------------------------------------------------
+
+
+def load_budget_plans(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Usable plans, one per scenario and audience; rejected rows go to the quarantine folder."""
+    plans, rejected = budget.load_budget_plans(read_source(spark, root, "budget_plans", checked=True))
+    rejected.write.mode("overwrite").parquet(f"{work_root(spark)}/quarantine/budget_plans")
+    return plans
+
+
+def _projection(spark: SparkSession, root: str, study: Study, allocation: str) -> DataFrame:
+    m = _Matched(spark, root, study)
+    seg_lift = matching.materialize(lift.segment_lift(m.mp, study))
+    plans = matching.materialize(load_budget_plans(spark, root, study))
+    return budget.project_budget(spark, seg_lift, lift.segment_spend(m.psm), plans, study, allocation)
+
+
+def project_budget(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return _projection(spark, root, study, "whole")
+
+
+def project_budget_pro_rata(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return _projection(spark, root, study, "pro_rata")
+
+
+def budget_summary(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return budget.budget_summary(_projection(spark, root, study, "whole"), study)
+
+
+def conversion_bridge(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return budget.conversion_bridge(_projection(spark, root, study, "whole"))
+
+
+def budget_shift(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return budget.budget_shift(lift.segment_lift(m.mp, study), lift.segment_spend(m.psm), study)
+
+
+# Planning and validation -------------------------------------------------------------------
+
+
+def audience_ranking(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return planning.audience_ranking(lift.cpa_comparison(lift.segment_lift(m.mp, study), lift.segment_spend(m.psm)))
+
+
+def attribution_gap(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return planning.attribution_gap(portfolio_comparison(spark, root, study))
+
+
+def frequency_curve(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    return planning.frequency_curve(m.mp, m.treated, study)
+
+
+def lift_by_dimension(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Lift by creative type (the creative name's prefix), against the reference creative type."""
+    m = _Matched(spark, root, study)
+    creative = planning.dominant_creative(_t(spark, root, "impressions"), study)
+    return planning.lift_by_dimension(m.mp, m.treated, creative, "creative_type", study.reference_creative)
+
+
+def holdout_assignment(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    return validation.holdout_assignment(_t(spark, root, "user_features"), study)
+
+
+def holdout_validation(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    m = _Matched(spark, root, study)
+    assignment = validation.holdout_assignment(_t(spark, root, "user_features"), study)
+    return validation.holdout_validation(assignment, m.treated, _t(spark, root, "conversions"), m.mp, study)
