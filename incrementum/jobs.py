@@ -25,7 +25,8 @@ from incrementum.plans import (
     propensity,
     validation,
 )
-from incrementum.session import work_root
+from incrementum.session import scratch_path, work_root
+from incrementum.sources import crm, ingest, user_csv
 from incrementum.sources.tables import read_source
 
 
@@ -394,3 +395,45 @@ def holdout_validation(spark: SparkSession, root: str, study: Study = DEFAULT) -
     m = _Matched(spark, root, study)
     assignment = validation.holdout_assignment(_t(spark, root, "user_features"), study)
     return validation.holdout_validation(assignment, m.treated, _t(spark, root, "conversions"), m.mp, study)
+
+
+# Sources and sinks ---------------------------------------------------------------------------
+
+
+def ingest_impressions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Writes the clean impressions table and its quarantine under the work folder."""
+    w = work_root(spark)
+    return ingest.ingest_impressions(spark, root, f"{w}/warehouse/impressions", f"{w}/quarantine/impressions")
+
+
+def ingest_conversions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    w = work_root(spark)
+    return ingest.ingest_conversions(spark, root, f"{w}/warehouse/conversions", f"{w}/quarantine/conversions")
+
+
+def ingest_site_sessions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    w = work_root(spark)
+    return ingest.ingest_site_sessions(spark, root, f"{w}/warehouse/site_sessions", f"{w}/quarantine/site_sessions")
+
+
+def upsert_user_features(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Merges the CRM snapshot into a new, empty feature table twice; the second merge changes nothing."""
+    target = scratch_path(spark, "crm-user-features")
+    quarantine = scratch_path(spark, "crm-quarantine")
+    snapshot = read_source(spark, root, "user_features", checked=True)
+    crm.merge_user_features(spark, snapshot, target, quarantine)
+    return crm.merge_user_features(spark, snapshot, target, quarantine)
+
+
+def export_user_csv(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Writes the modelling table as user-level CSV and returns the files read back."""
+    path = scratch_path(spark, "user-csv")
+    user_csv.write_user_csv(matching.materialize(_psm(spark, root, study)), path)
+    return user_csv.read_user_csv(spark, path)
+
+
+def import_user_csv(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Reads the user-level CSV written by the export back into the modelling table's layout."""
+    path = scratch_path(spark, "user-csv")
+    user_csv.write_user_csv(matching.materialize(_psm(spark, root, study)), path)
+    return user_csv.user_csv_to_model_table(user_csv.read_user_csv(spark, path))

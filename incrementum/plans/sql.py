@@ -26,6 +26,9 @@ MODULES = (
     "incrementum.plans.budget",
     "incrementum.plans.planning",
     "incrementum.plans.validation",
+    "incrementum.sources.ingest",
+    "incrementum.sources.crm",
+    "incrementum.sources.user_csv",
 )
 
 
