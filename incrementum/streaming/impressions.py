@@ -86,6 +86,7 @@ def stream_impressions(
     source = (
         spark.readStream.schema(IMPRESSIONS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(landing_path)
     )
     query = (
