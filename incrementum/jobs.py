@@ -207,7 +207,8 @@ class _Matched:
                 treated=self.treated,
             )
         )
-        self.scored = matching.materialize(matching.scored_rows(self.psm))
+        # A projection of the stored modelling table; cheap to recompute.
+        self.scored = matching.scored_rows(self.psm)
         self.pairs = matching.materialize(matching.stratified_match(self.scored, study))
         self.mp = matching.materialize(matching.matched_pairs(self.pairs, self.psm))
 

@@ -112,40 +112,47 @@ def _match_blocks(
         both = both.withColumn("_cut", cut).withColumn("_comp", F.sum("_cut").over(running)).drop("_cut")
         b = [*b, "_comp"]
 
-    def match_one(block: pd.DataFrame) -> pd.DataFrame | None:
-        t = block[block["_side"] == 1]
-        c = block[block["_side"] == 0]
-        if t.empty or c.empty:
-            return None
-        t = t.sort_values(ROW_KEY, na_position="first", kind="mergesort").reset_index(drop=True)
-        ti, ci = caliper_greedy(
-            t["score"].to_numpy(dtype=np.float64),
-            c["score"].to_numpy(dtype=np.float64),
-            c["user_id"].to_numpy(dtype=np.int64),
-            caliper,
-        )
-        tp = t.iloc[ti].reset_index(drop=True)
-        cp = c.iloc[ci].reset_index(drop=True)
+    def run(binned: pd.DataFrame) -> pd.DataFrame:
+        if binned.empty:
+            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in PAIRS_SCHEMA.fields})
+        # Sort once: by block, then controls before treated, then the treated order.
+        binned = binned.assign(_g=binned.groupby(b, dropna=False, sort=False).ngroup())
+        binned = binned.sort_values(["_g", "_side", *ROW_KEY], na_position="first", kind="mergesort").reset_index(drop=True)
+        g = binned["_g"].to_numpy()
+        side = binned["_side"].to_numpy()
+        score = binned["score"].to_numpy(dtype=np.float64)
+        uid = binned["user_id"].to_numpy(dtype=np.int64)
+        starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
+        ends = np.r_[starts[1:], len(g)]
+        t_idx: list[np.ndarray] = []
+        c_idx: list[np.ndarray] = []
+        for lo, hi in zip(starts.tolist(), ends.tolist()):
+            # Within a block, controls (side 0) come first.
+            mid = lo + int(np.searchsorted(side[lo:hi], 1))
+            if mid == lo or mid == hi:
+                continue
+            ti, ci = caliper_greedy(score[mid:hi], score[lo:mid], uid[lo:mid], caliper)
+            if len(ti):
+                t_idx.append(ti + mid)
+                c_idx.append(ci + lo)
+        if not t_idx:
+            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in PAIRS_SCHEMA.fields})
+        ti = np.concatenate(t_idx)
+        ci = np.concatenate(c_idx)
+        tp = binned.iloc[ti].reset_index(drop=True)
         return pd.DataFrame(
             {
                 "treated_user_id": tp["user_id"].astype("int64"),
                 "channel": tp["channel"],
                 "audience_type": tp["audience_type"],
                 "country": tp["country"],
-                "control_user_id": cp["user_id"].astype("int64"),
-                "treated_ps": tp["score"].astype("float64"),
-                "control_ps": cp["score"].astype("float64"),
-                "ps_distance": (tp["score"] - cp["score"]).abs().astype("float64"),
+                "control_user_id": uid[ci],
+                "treated_ps": score[ti],
+                "control_ps": score[ci],
+                "ps_distance": np.abs(score[ti] - score[ci]),
             }
         )
 
-    def run(binned: pd.DataFrame) -> pd.DataFrame:
-        parts = [match_one(g) for _, g in binned.groupby(b, dropna=False, sort=False)]
-        parts = [p for p in parts if p is not None and not p.empty]
-        if not parts:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in PAIRS_SCHEMA.fields})
-        return pd.concat(parts, ignore_index=True)
-
     # Many small blocks share one Python call: blocks are hashed into a
     # bounded number of bins and matched one by one inside the call. A block
     # is never split across bins, so every block is still matched whole.
