@@ -163,10 +163,8 @@ def sharded_match(spark: SparkSession, root: str, study: Study = DEFAULT) -> Dat
 
 
 def windowed_match(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    psm = _psm(spark, root, study)
-    scored = matching.materialize(matching.scored_rows(psm))
-    sample = matching.seeded_sample(psm, study)
-    return matching.windowed_match(scored, sample, study)
+    scored = matching.materialize(matching.scored_rows(_psm(spark, root, study)))
+    return matching.windowed_match(scored, study)
 
 
 def _pairs(spark: SparkSession, root: str, study: Study = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:

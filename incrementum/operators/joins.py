@@ -36,3 +36,17 @@ def join_small(
     """Join a large table to one that is usually small, broadcasting it only after a size check."""
     on_arg = list(on) if not isinstance(on, Column) else on
     return big.join(bounded_broadcast(small, max_rows), on_arg, how)
+
+
+def join_on_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on key columns where NULL equals NULL (a NULL segment column is a value of its own).
+
+    The right side's key columns are renamed for the condition and dropped
+    afterwards, so the result has the left keys once, as a USING join would.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        term = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = term if cond is None else cond & term
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

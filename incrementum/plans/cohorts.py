@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from incrementum.config import DEFAULT, SEGMENT, Study
 from incrementum.functions import in_window, ratio
+from incrementum.operators.joins import join_on_key
 from incrementum.operators.quantile import lower_median
 from incrementum.plans.events import all_conversions, converters, window_impressions
 from incrementum.sources.schemas import COVARIATES
@@ -177,7 +178,7 @@ def post_exposure_outcome(psm: DataFrame, treated: DataFrame, conversions: DataF
     window. Conversions outside the analysis window count when in range.
     """
     t_anchor = treated.select(*PSM_KEY, F.col("first_impression_ts").alias("anchor_ts"))
-    treated_rows = psm.where(F.col("treatment") == 1).join(t_anchor, PSM_KEY, "inner")
+    treated_rows = join_on_key(psm.where(F.col("treatment") == 1), t_anchor, PSM_KEY, "inner")
     hour_us = 3_600_000_000
     medians = lower_median(
         treated_rows.select("country", F.unix_micros("anchor_ts").alias("anchor_us")), ["country"], "anchor_us", hour_us
@@ -273,7 +274,7 @@ POST_EXPOSURE_OUTCOME_SQL = f"""WITH {PSM_DATASET_CTE.strip()}, t_rows AS (
     SELECT p.user_id, p.channel, p.audience_type, p.country, p.treatment, t.first_impression_ts AS anchor_ts
     FROM psm p JOIN treated t
       ON t.user_id = p.user_id AND t.channel = p.channel AND t.audience_type = p.audience_type
-     AND t.country = p.country
+     AND t.country IS NOT DISTINCT FROM p.country
     WHERE p.treatment = 1
 ), medians AS (
     SELECT country, quantile_disc(anchor_ts, 0.5) AS anchor_ts FROM t_rows GROUP BY 1

@@ -30,6 +30,7 @@ from incrementum.config import DEFAULT, SEGMENT, Study
 from incrementum.functions import ratio
 from incrementum.operators.greedy_match import caliper_greedy, window_greedy
 from incrementum.operators.joins import bounded_broadcast
+from incrementum.plans.cohorts import PSM_DATASET_CTE
 from incrementum.session import ensure_checkpoint_dir
 
 SEG = list(SEGMENT)
@@ -253,7 +254,9 @@ def caliper_match(scored: DataFrame, study: Study = DEFAULT, split_gaps: bool =
 # Sampling and the demo matcher ---------------------------------------------------------
 
 
-def seeded_sample(psm: DataFrame, study: Study = DEFAULT, n: int | None = None, seed: int | None = None) -> DataFrame:
+def seeded_sample(
+    psm: DataFrame, study: Study = DEFAULT, n: int | None = None, seed: int | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Exactly min(n, rows) treated rows, chosen repeatably by seed.
 
     Each row's digest is the hex MD5 of user_id|channel|audience_type|country|seed
@@ -268,10 +271,11 @@ def seeded_sample(psm: DataFrame, study: Study = DEFAULT, n: int | None = None,
         *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ROW_KEY],
         F.lit(str(seed)),
     )
-    digest = psm.where(F.col("treatment") == 1).select(*ROW_KEY, F.md5(text).alias("digest"))
+    digest = psm.where(F.col("treatment") == 1).select(*ROW_KEY, F.md5(text).alias("digest"), *keep)
     top = digest.orderBy("digest", *ROW_KEY).limit(n)
     # At most n rows remain, so numbering them in one window is bounded.
-    return top.withColumn("sample_rank", F.row_number().over(Window.orderBy("digest", *ROW_KEY)).cast("long"))
+    ranked = top.withColumn("sample_rank", F.row_number().over(Window.orderBy("digest", *ROW_KEY)).cast("long"))
+    return ranked.select(*ROW_KEY, "digest", "sample_rank", *keep)
 
 
 def _rank_positions(sample: DataFrame, controls: DataFrame, partitions: int) -> tuple[DataFrame, DataFrame, int]:
@@ -318,7 +322,7 @@ def _rank_positions(sample: DataFrame, controls: DataFrame, partitions: int) ->
     return placed, off, run
 
 
-def windowed_match(scored: DataFrame, sample: DataFrame, study: Study = DEFAULT, partitions: int | None = None) -> DataFrame:
+def windowed_match(scored: DataFrame, study: Study = DEFAULT, partitions: int | None = None) -> DataFrame:
     """The demo matcher: sampled treated rows pick among seven neighbours in sorted score order.
 
     Controls are numbered 0..C-1 by (score, user_id). A sampled row with j
@@ -329,8 +333,8 @@ def windowed_match(scored: DataFrame, sample: DataFrame, study: Study = DEFAULT,
     by the sample, whatever the number of controls.
     """
     r = study.windowed_radius
-    treated, controls = _arms(scored)
-    s = sample.join(treated, ROW_KEY, "inner").select(*ROW_KEY, "score", "sample_rank")
+    _, controls = _arms(scored)
+    s = seeded_sample(scored, study, keep=("score",))
     parts = partitions or max(1, scored.sparkSession.sparkContext.defaultParallelism)
     placed, _, n_controls = _rank_positions(s, controls, parts)
     ctrl = placed.where(F.col("_kind") == 1).select(
@@ -426,3 +430,18 @@ def matched_pairs(pairs: DataFrame, psm: DataFrame) -> DataFrame:
         F.col("control_converted").cast("int"),
         (F.col("treated_converted") - F.col("control_converted")).cast("int").alias("incremental"),
     )
+
+
+# Reference SQL -----------------------------------------------------------------
+# Plain SQL over tables named like the inputs, default parameters; the tests
+# run it on DuckDB and compare rows with the jobs above.
+
+SEEDED_SAMPLE_SQL = f"""WITH {PSM_DATASET_CTE.strip()}, d AS (
+    SELECT user_id, channel, audience_type, country,
+           md5(COALESCE(CAST(user_id AS VARCHAR), '') || '|' || COALESCE(channel, '') || '|' ||
+               COALESCE(audience_type, '') || '|' || COALESCE(country, '') || '|42') AS digest
+    FROM psm WHERE treatment = 1
+)
+SELECT user_id, channel, audience_type, country, digest,
+       ROW_NUMBER() OVER (ORDER BY digest, user_id, channel, audience_type, country) AS sample_rank
+FROM d QUALIFY sample_rank <= 2500"""

@@ -80,3 +80,25 @@ def exclusive(psm: pd.DataFrame, caliper=0.01, min_per_arm=10) -> set[tuple]:
 def global_match(psm: pd.DataFrame, caliper=0.01) -> set[tuple]:
     psm = psm.assign(score=fixed_score(psm))
     return _block(psm[psm["treatment"] == 1], psm[psm["treatment"] == 0], caliper)
+
+
+def windowed(sample: pd.DataFrame, psm: pd.DataFrame, caliper=0.10, radius=3) -> set[tuple]:
+    """The seven-neighbour matcher: sorted controls, candidates j-r..j+r, lowest position on ties."""
+    psm = psm.assign(score=fixed_score(psm))
+    c = psm[psm["treatment"] == 0].sort_values(["score", "user_id"]).reset_index(drop=True)
+    cs = c["score"].to_numpy()
+    t = sample.merge(psm[psm["treatment"] == 1], on=["user_id", *SEG]).sort_values("sample_rank")
+    used, out = set(), set()
+    for _, r in t.iterrows():
+        j = int(np.searchsorted(cs, r["score"], side="left"))
+        best, best_gap = -1, float("inf")
+        for pos in range(max(0, j - radius), min(len(cs), j + radius + 1)):
+            if pos in used:
+                continue
+            gap = abs(r["score"] - cs[pos])
+            if gap < best_gap:
+                best, best_gap = pos, gap
+        if best >= 0 and best_gap <= caliper:
+            used.add(best)
+            out.add((int(r["user_id"]), r["channel"], r["audience_type"], r["country"], int(c.iloc[best]["user_id"])))
+    return out

@@ -68,3 +68,22 @@ def test_match_rates_totals(spark, case):
     seg = mr[mr["scope"] == "segment"]
     assert seg["matched_pairs"].sum() == overall["matched_pairs"]
     assert not seg[seg["skipped"]]["matched_pairs"].any()
+
+
+def test_windowed_equals_reference(spark, case):
+    from reference_matching import windowed
+
+    root, psm = case
+    sample = jobs.seeded_sample(spark, root).toPandas()
+    got = jobs.windowed_match(spark, root)
+    assert _as_set(got) == windowed(sample, psm)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_seeded_sample_matches_reference_sql(spark, scale):
+    from oracle import assert_same_rows
+
+    from incrementum.plans.sql import reference_sql
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(jobs.seeded_sample(spark, root), reference_sql("seeded_sample"), root)
