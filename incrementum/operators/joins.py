@@ -7,21 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incrementum.session import ensure_checkpoint_dir
-
 BROADCAST_MAX_ROWS = 1_000_000
 
 
 def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark `small` for broadcast when a count proves it has at most `max_rows` rows.
 
-    The side is materialised first (a reliable checkpoint in the shared work
-    folder), so counting it does not recompute its lineage. Otherwise it is
-    returned unmarked and the planner picks a shuffled join, with adaptive
+    The side is cached while it is counted, so the count and the join share one
+    computation (a lost cached block is simply recomputed). Over the bound it
+    is returned unmarked and the planner picks a shuffled join, with adaptive
     skew splitting.
     """
-    ensure_checkpoint_dir(small.sparkSession)
-    small = small.checkpoint(eager=True)
+    small = small.cache()
     n = small.limit(max_rows + 1).count()
     return F.broadcast(small) if n <= max_rows else small
 

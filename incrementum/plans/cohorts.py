@@ -49,11 +49,18 @@ def exposed_user_ids(impressions: DataFrame, study: Study = DEFAULT) -> DataFram
     )
 
 
-def control_pool(impressions: DataFrame, site_sessions: DataFrame, user_features: DataFrame, study: Study = DEFAULT) -> DataFrame:
+def control_pool(
+    impressions: DataFrame,
+    site_sessions: DataFrame,
+    user_features: DataFrame,
+    study: Study = DEFAULT,
+    treated: DataFrame | None = None,
+) -> DataFrame:
     """Unexposed in-window site visitors that have a CRM row; country comes from CRM.
 
     Both sides are reduced to distinct user ids before the anti join, so a heavy
-    user is one row on each side.
+    user is one row on each side. When the exposure table is already stored,
+    its user ids stand in for a second scan of the impressions.
     """
     visitors = (
         site_sessions.where(in_window("session_ts", study.window_start, study.window_end))
@@ -61,7 +68,8 @@ def control_pool(impressions: DataFrame, site_sessions: DataFrame, user_features
         .select("user_id")
         .distinct()
     )
-    unexposed = visitors.join(exposed_user_ids(impressions, study), "user_id", "left_anti")
+    exposed = treated.select("user_id").distinct() if treated is not None else exposed_user_ids(impressions, study)
+    unexposed = visitors.join(exposed, "user_id", "left_anti")
     crm = user_features.where(F.col("user_id").isNotNull()).select("user_id", "country")
     return unexposed.join(crm, "user_id", "inner").select("user_id", "country")
 
@@ -84,7 +92,8 @@ def psm_dataset(
     two arms are stacked.
     """
     treated = treated if treated is not None else treated_users(impressions, study)
-    controls = controls if controls is not None else control_pool(impressions, site_sessions, user_features, study)
+    if controls is None:
+        controls = control_pool(impressions, site_sessions, user_features, study, treated)
     crm = user_features.where(F.col("user_id").isNotNull()).select("user_id", *COVARIATES)
     t_rows = treated.join(crm, "user_id", "inner").select(
         "user_id",
@@ -158,7 +167,7 @@ def build_modelling_table(
     psm_path = f"{out_root}/psm_dataset"
     treated_users(impressions, study).write.mode("overwrite").parquet(treated_path)
     treated = spark.read.parquet(treated_path)
-    control_pool(impressions, site_sessions, user_features, study).write.mode("overwrite").parquet(pool_path)
+    control_pool(impressions, site_sessions, user_features, study, treated).write.mode("overwrite").parquet(pool_path)
     controls = spark.read.parquet(pool_path)
     psm_dataset(impressions, conversions, site_sessions, user_features, study, treated, controls).write.mode(
         "overwrite"
