@@ -25,7 +25,7 @@ from incrementum.plans import (
     propensity,
     validation,
 )
-from incrementum.session import scratch_path, work_root
+from incrementum.session import scratch_path
 from incrementum.sources import crm, ingest, user_csv
 from incrementum.sources.tables import read_source
 
@@ -85,14 +85,14 @@ def control_pool(spark: SparkSession, root: str, study: Study = DEFAULT) -> Data
 
 
 def build_modelling_table(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    """Writes treated_users, control_pool and psm_dataset to the work folder's warehouse."""
+    """Writes treated_users, control_pool and psm_dataset to a new folder under the work folder."""
     return cohorts.build_modelling_table(
         spark,
         _t(spark, root, "impressions"),
         _t(spark, root, "conversions"),
         _t(spark, root, "site_sessions"),
         _t(spark, root, "user_features"),
-        f"{work_root(spark)}/warehouse",
+        scratch_path(spark, "warehouse"),
         study,
     )
 
@@ -330,7 +330,7 @@ def propensity_auc(spark: SparkSession, root: str, study: Study = DEFAULT) -> Da
 def load_budget_plans(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
     """Usable plans, one per scenario and audience; rejected rows go to the quarantine folder."""
     plans, rejected = budget.load_budget_plans(read_source(spark, root, "budget_plans", checked=True))
-    rejected.write.mode("overwrite").parquet(f"{work_root(spark)}/quarantine/budget_plans")
+    rejected.write.parquet(scratch_path(spark, "quarantine-budget_plans"))
     return plans
 
 
@@ -400,19 +400,16 @@ def holdout_validation(spark: SparkSession, root: str, study: Study = DEFAULT) -
 
 
 def ingest_impressions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    """Writes the clean impressions table and its quarantine under the work folder."""
-    w = work_root(spark)
-    return ingest.ingest_impressions(spark, root, f"{w}/warehouse/impressions", f"{w}/quarantine/impressions")
+    """Writes the clean impressions table and its quarantine to new folders under the work folder."""
+    return ingest.ingest_impressions(spark, root, scratch_path(spark, "impressions"), scratch_path(spark, "quarantine-impressions"))
 
 
 def ingest_conversions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    w = work_root(spark)
-    return ingest.ingest_conversions(spark, root, f"{w}/warehouse/conversions", f"{w}/quarantine/conversions")
+    return ingest.ingest_conversions(spark, root, scratch_path(spark, "conversions"), scratch_path(spark, "quarantine-conversions"))
 
 
 def ingest_site_sessions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    w = work_root(spark)
-    return ingest.ingest_site_sessions(spark, root, f"{w}/warehouse/site_sessions", f"{w}/quarantine/site_sessions")
+    return ingest.ingest_site_sessions(spark, root, scratch_path(spark, "site_sessions"), scratch_path(spark, "quarantine-site_sessions"))
 
 
 def upsert_user_features(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:

@@ -156,7 +156,7 @@ def build_modelling_table(
     out_root: str,
     study: Study = DEFAULT,
 ) -> DataFrame:
-    """Write treated_users, control_pool and psm_dataset under `out_root`, replacing earlier versions.
+    """Write treated_users, control_pool and psm_dataset under `out_root`, a folder that must not exist yet.
 
     Each table is written once and read back, so later steps start from stored
     rows rather than recomputing the joins. Logs the cohort summary as a check
@@ -165,12 +165,12 @@ def build_modelling_table(
     treated_path = f"{out_root}/treated_users"
     pool_path = f"{out_root}/control_pool"
     psm_path = f"{out_root}/psm_dataset"
-    treated_users(impressions, study).write.mode("overwrite").parquet(treated_path)
+    treated_users(impressions, study).write.mode("errorifexists").parquet(treated_path)
     treated = spark.read.parquet(treated_path)
-    control_pool(impressions, site_sessions, user_features, study, treated).write.mode("overwrite").parquet(pool_path)
+    control_pool(impressions, site_sessions, user_features, study, treated).write.mode("errorifexists").parquet(pool_path)
     controls = spark.read.parquet(pool_path)
     psm_dataset(impressions, conversions, site_sessions, user_features, study, treated, controls).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(psm_path)
     psm = spark.read.parquet(psm_path)
     for row in cohort_summary(psm).orderBy("treatment").collect():

@@ -2,8 +2,9 @@
 
 Each load checks the stored schema against the declaration, sends rows that
 lack an id or an event time to a quarantine table, keeps each id once and
-writes the result partitioned by the UTC date of the event. A rerun over the
-same files replaces the table (and quarantine) rather than appending.
+writes the result partitioned by the UTC date of the event. Each load writes a
+new table and quarantine: the output folders must not exist yet, so a load
+never deletes earlier output.
 
 The write is planned with one shuffle: rows are range-partitioned on
 (event_date, id), which both clusters the copies of an id for de-duplication
@@ -54,9 +55,9 @@ def ingest_events(
     """Load one event table: check schema, quarantine, de-duplicate, write by event date, read back."""
     raw = read_source(spark, root, table, checked=True)
     good, bad = split_rejected(raw, required)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
     clean = dedupe_by_date(good, id_col, ts_col)
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("event_date").parquet(out_path)
+    clean.write.mode("errorifexists").partitionBy("event_date").parquet(out_path)
     return spark.read.parquet(out_path).select(*good.columns, "event_date")
 
 

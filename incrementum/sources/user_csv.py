@@ -36,8 +36,8 @@ def to_user_csv_layout(psm: DataFrame) -> DataFrame:
 
 
 def write_user_csv(psm: DataFrame, path: str) -> None:
-    """Write the modelling table as user-level CSV files under `path`, replacing earlier files."""
-    to_user_csv_layout(psm).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write the modelling table as user-level CSV files under `path`, a folder that must not exist yet."""
+    to_user_csv_layout(psm).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_user_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -24,13 +24,26 @@ def test_matches_reference_sql(spark, name, scale):
     assert_same_rows(getattr(jobs, name)(spark, root), reference_sql(name), root)
 
 
-def test_ingest_rerun_replaces(spark):
+def test_ingest_rerun_writes_same_rows(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     first = jobs.ingest_conversions(spark, root).count()
     second = jobs.ingest_conversions(spark, root).count()
     assert first == second
 
 
+def test_ingest_never_replaces_existing_output(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from incrementum.sources import ingest
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    out, bad = str(tmp_path / "conversions"), str(tmp_path / "quarantine")
+    ingest.ingest_conversions(spark, root, out, bad)
+    with pytest.raises(AnalysisException):
+        ingest.ingest_conversions(spark, root, out, str(tmp_path / "quarantine-2"))
+    assert spark.read.parquet(out).count() == jobs.ingest_conversions(spark, root).count()
+
+
 def test_csv_keeps_padding_and_nulls(spark, tmp_path):
     from incrementum.sources import user_csv
     from incrementum.sources.schemas import PSM_DATASET
