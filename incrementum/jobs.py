@@ -21,11 +21,12 @@ from incrementum.plans import (
     features,
     lift,
     matching,
+    pipeline,
     planning,
     propensity,
     validation,
 )
-from incrementum.session import scratch_path
+from incrementum.session import scratch_path, work_root
 from incrementum.sources import crm, ingest, user_csv
 from incrementum.sources.tables import read_source
 
@@ -433,3 +434,32 @@ def import_user_csv(spark: SparkSession, root: str, study: Study = DEFAULT) -> D
     path = scratch_path(spark, "user-csv")
     user_csv.write_user_csv(matching.materialize(_psm(spark, root, study)), path)
     return user_csv.user_csv_to_model_table(user_csv.read_user_csv(spark, path))
+
+
+# The whole measurement -----------------------------------------------------------------------
+
+
+def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, ...]:
+    return tuple(_t(spark, root, n) for n in ("impressions", "conversions", "site_sessions", "user_features", "budget_plans"))
+
+
+def propensity_match(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Stratified matching on the fitted propensity logit, the method's own score."""
+    return pipeline.propensity_match(matching.materialize(_psm(spark, root, study)), study)
+
+
+def measure_incrementality(spark: SparkSession, root: str, study: Study = DEFAULT, score: str = "propensity") -> DataFrame:
+    """Runs the whole measurement into a new folder under the work folder; returns the manifest of stored tables."""
+    return pipeline.measure_incrementality(spark, *_inputs(spark, root), scratch_path(spark, "measurement"), study, score)
+
+
+def monthly_refresh(
+    spark: SparkSession, root: str, study: Study = DEFAULT, month: str | None = None, target_root: str | None = None
+) -> DataFrame:
+    """Refreshes one month (by default the study's last) in the four monthly reporting tables.
+
+    Without `target_root` the tables go to a new folder under the work folder.
+    """
+    month = month or study.window_end.strftime("%Y-%m")
+    target = target_root or scratch_path(spark, "monthly-reporting")
+    return pipeline.monthly_refresh(spark, *_inputs(spark, root), month, target, work_root(spark), study)

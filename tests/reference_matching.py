@@ -45,7 +45,9 @@ def _block(t: pd.DataFrame, c: pd.DataFrame, caliper: float) -> set[tuple]:
 
 
 def stratified(psm: pd.DataFrame, caliper=0.01, min_per_arm=10, shards=None) -> set[tuple]:
-    psm = psm.assign(score=fixed_score(psm))
+    """Pairs of stratified matching; a `score` column, when present, is used instead of the fixed score."""
+    if "score" not in psm.columns:
+        psm = psm.assign(score=fixed_score(psm))
     t_all = psm[psm["treatment"] == 1]
     c_all = psm[psm["treatment"] == 0]
     out = set()
