@@ -86,14 +86,14 @@ def control_pool(spark: SparkSession, root: str, study: Study = DEFAULT) -> Data
 
 
 def build_modelling_table(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    """Writes treated_users, control_pool and psm_dataset to a new folder under the work folder."""
+    """Stores treated_users, control_pool and psm_dataset as new current versions in the work folder's warehouse."""
     return cohorts.build_modelling_table(
         spark,
         _t(spark, root, "impressions"),
         _t(spark, root, "conversions"),
         _t(spark, root, "site_sessions"),
         _t(spark, root, "user_features"),
-        scratch_path(spark, "warehouse"),
+        f"{work_root(spark)}/warehouse",
         study,
     )
 

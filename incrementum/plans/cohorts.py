@@ -18,6 +18,7 @@ from incrementum.operators.joins import join_on_key
 from incrementum.operators.quantile import lower_median
 from incrementum.plans.events import all_conversions, converters, window_impressions
 from incrementum.sources.schemas import COVARIATES
+from incrementum.sources.tables import replace_table
 
 log = logging.getLogger("incrementum")
 SEG = list(SEGMENT)
@@ -156,23 +157,24 @@ def build_modelling_table(
     out_root: str,
     study: Study = DEFAULT,
 ) -> DataFrame:
-    """Write treated_users, control_pool and psm_dataset under `out_root`, a folder that must not exist yet.
-
-    Each table is written once and read back, so later steps start from stored
-    rows rather than recomputing the joins. Logs the cohort summary as a check
-    and returns the stored psm_dataset.
+    """Store treated_users, control_pool and psm_dataset as new current versions under `out_root`.
+
+    Each table replaces its previous version the way a create-or-replace
+    would, but as a new version folder beside the old ones (see
+    `replace_table`), so no earlier output is deleted and a failed run leaves
+    the previous tables current. Each table is written once and read back, so
+    later steps start from stored rows rather than recomputing the joins. Logs
+    the cohort summary as a check and returns the stored psm_dataset.
     """
-    treated_path = f"{out_root}/treated_users"
-    pool_path = f"{out_root}/control_pool"
-    psm_path = f"{out_root}/psm_dataset"
-    treated_users(impressions, study).write.mode("errorifexists").parquet(treated_path)
-    treated = spark.read.parquet(treated_path)
-    control_pool(impressions, site_sessions, user_features, study, treated).write.mode("errorifexists").parquet(pool_path)
-    controls = spark.read.parquet(pool_path)
-    psm_dataset(impressions, conversions, site_sessions, user_features, study, treated, controls).write.mode(
-        "errorifexists"
-    ).parquet(psm_path)
-    psm = spark.read.parquet(psm_path)
+    treated = spark.read.parquet(replace_table(treated_users(impressions, study), out_root, "treated_users"))
+    controls = spark.read.parquet(
+        replace_table(control_pool(impressions, site_sessions, user_features, study, treated), out_root, "control_pool")
+    )
+    psm = spark.read.parquet(
+        replace_table(
+            psm_dataset(impressions, conversions, site_sessions, user_features, study, treated, controls), out_root, "psm_dataset"
+        )
+    )
     for row in cohort_summary(psm).orderBy("treatment").collect():
         log.info("cohort check: %s", row.asDict())
     return psm

@@ -58,3 +58,28 @@ def test_csv_keeps_padding_and_nulls(spark, tmp_path):
     user_csv.write_user_csv(df, path)
     back = user_csv.user_csv_to_model_table(user_csv.read_user_csv(spark, path))
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_replace_table_keeps_old_versions_and_reads_the_newest(spark, tmp_path):
+    from incrementum.sources.tables import read_current, replace_table
+
+    root = str(tmp_path / "warehouse")
+    first = replace_table(spark.range(3), root, "t")
+    second = replace_table(spark.range(5), root, "t")
+    assert first != second
+    assert read_current(spark, root, "t").count() == 5
+    # The replaced version is still there for readers that started on it.
+    assert spark.read.parquet(first).count() == 3
+    # A version without its completion marker (a failed write) is never current.
+    (tmp_path / "warehouse" / "t" / "version=99999999T999999999999-zzzz").mkdir()
+    assert read_current(spark, root, "t").count() == 5
+
+
+def test_build_modelling_table_rerun_gives_a_new_current_version(spark):
+    from incrementum.session import work_root
+    from incrementum.sources.tables import read_current
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    a = jobs.build_modelling_table(spark, root).count()
+    b = jobs.build_modelling_table(spark, root).count()
+    assert a == b == read_current(spark, f"{work_root(spark)}/warehouse", "psm_dataset").count()
