@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from incrementum.config import DEFAULT, SEGMENT, Study
 from incrementum.functions import in_window, ratio
+from incrementum.operators.interval_join import range_counts
 from incrementum.operators.joins import join_on_key
 from incrementum.operators.quantile import lower_median
 from incrementum.plans.events import all_conversions, converters, window_impressions
@@ -199,20 +200,15 @@ def post_exposure_outcome(psm: DataFrame, treated: DataFrame, conversions: DataF
         control_rows.select(*PSM_KEY, "treatment", "anchor_ts")
     )
     conv = all_conversions(conversions, columns=("user_id", "conversion_ts"))
-    # Anchors per user are few (one per segment plus at most one control row),
-    # so this join on user_id is bounded by a user's conversions times segments.
-    cond = (
-        (rows["user_id"] == conv["user_id"])
-        & (conv["conversion_ts"] >= rows["anchor_ts"])
-        & (conv["conversion_ts"] <= rows["anchor_ts"] + F.make_dt_interval(F.lit(days)))
-    )
-    joined = rows.join(conv, cond, "left").select(
-        *[rows[c] for c in PSM_KEY], rows["treatment"], rows["anchor_ts"], conv["conversion_id"]
+    # Counted per (user, hour) grain rather than joined on user alone, so a
+    # user holding a large share of the conversions is spread over many tasks.
+    counted, _ = range_counts(rows, conv, "anchor_ts", "conversion_ts", days, [*PSM_KEY, "treatment", "anchor_ts"], ["conversion_id"])
+    return counted.select(
+        *PSM_KEY,
+        F.col("treatment").cast("int"),
+        "anchor_ts",
+        (F.col("n_later") >= 1).cast("int").alias("converted_window"),
     )
-    # Grouping treats NULL keys (controls' channel and audience) as equal.
-    return joined.groupBy(*PSM_KEY, "treatment", "anchor_ts").agg(
-        F.max(F.when(F.col("conversion_id").isNotNull(), 1).otherwise(0)).cast("int").alias("converted_window")
-    ).select(*PSM_KEY, F.col("treatment").cast("int"), "anchor_ts", "converted_window")
 
 
 # Reference SQL -----------------------------------------------------------------
