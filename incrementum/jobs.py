@@ -103,9 +103,19 @@ def cohort_summary(spark: SparkSession, root: str, study: Study = DEFAULT) -> Da
 
 
 def post_exposure_outcome(spark: SparkSession, root: str, study: Study = DEFAULT, days: int = 7) -> DataFrame:
-    return cohorts.post_exposure_outcome(
-        _psm(spark, root, study), treated_users(spark, root, study), _t(spark, root, "conversions"), study, days
+    # Both inputs are read by several branches of the plan, so they are stored once.
+    treated = matching.materialize(treated_users(spark, root, study))
+    psm = matching.materialize(
+        cohorts.psm_dataset(
+            _t(spark, root, "impressions"),
+            _t(spark, root, "conversions"),
+            _t(spark, root, "site_sessions"),
+            _t(spark, root, "user_features"),
+            study,
+            treated=treated,
+        )
     )
+    return cohorts.post_exposure_outcome(psm, treated, _t(spark, root, "conversions"), study, days)
 
 
 # Exploration ----------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from incrementum.config import DEFAULT, SEGMENT, Study
 from incrementum.functions import in_window, ratio
-from incrementum.operators.interval_join import range_counts
+from incrementum.operators.interval_join import day_bucket
 from incrementum.operators.joins import join_on_key
 from incrementum.operators.quantile import lower_median
 from incrementum.plans.events import all_conversions, converters, window_impressions
@@ -200,14 +200,29 @@ def post_exposure_outcome(psm: DataFrame, treated: DataFrame, conversions: DataF
         control_rows.select(*PSM_KEY, "treatment", "anchor_ts")
     )
     conv = all_conversions(conversions, columns=("user_id", "conversion_ts"))
-    # Counted per (user, hour) grain rather than joined on user alone, so a
-    # user holding a large share of the conversions is spread over many tasks.
-    counted, _ = range_counts(rows, conv, "anchor_ts", "conversion_ts", days, [*PSM_KEY, "treatment", "anchor_ts"], ["conversion_id"])
-    return counted.select(
+    # Each anchor is repeated once per day its window touches and joined to
+    # conversions on (user, day): a user's conversions are spread over its
+    # days, each meets only the few anchors of its user (one per segment plus
+    # one control row), and with the conversions on the streamed side adaptive
+    # execution can split a hot user-day.
+    window = F.make_dt_interval(F.lit(days))
+    anchors = rows.where(F.col("anchor_ts").isNotNull()).withColumn(
+        "_bucket", F.explode(F.sequence(day_bucket("anchor_ts"), day_bucket(F.col("anchor_ts") + window)))
+    )
+    hits = (
+        conv.withColumn("_bucket", day_bucket("conversion_ts"))
+        .join(anchors, ["user_id", "_bucket"], "inner")
+        .where((F.col("conversion_ts") >= F.col("anchor_ts")) & (F.col("conversion_ts") <= F.col("anchor_ts") + window))
+        .select(*PSM_KEY, "treatment")
+        .distinct()
+        .withColumn("_hit", F.lit(1))
+    )
+    flagged = join_on_key(rows, hits, [*PSM_KEY, "treatment"], "left")
+    return flagged.select(
         *PSM_KEY,
         F.col("treatment").cast("int"),
         "anchor_ts",
-        (F.col("n_later") >= 1).cast("int").alias("converted_window"),
+        F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("converted_window"),
     )
 
 
