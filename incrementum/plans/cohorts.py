@@ -167,15 +167,14 @@ def build_modelling_table(
     later steps start from stored rows rather than recomputing the joins. Logs
     the cohort summary as a check and returns the stored psm_dataset.
     """
-    treated = spark.read.parquet(replace_table(treated_users(impressions, study), out_root, "treated_users"))
-    controls = spark.read.parquet(
-        replace_table(control_pool(impressions, site_sessions, user_features, study, treated), out_root, "control_pool")
-    )
-    psm = spark.read.parquet(
-        replace_table(
-            psm_dataset(impressions, conversions, site_sessions, user_features, study, treated, controls), out_root, "psm_dataset"
-        )
-    )
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # Read back with the written schema, so an empty table reads as empty.
+        return spark.read.schema(df.schema).parquet(replace_table(df, out_root, name))
+
+    treated = stored(treated_users(impressions, study), "treated_users")
+    controls = stored(control_pool(impressions, site_sessions, user_features, study, treated), "control_pool")
+    psm = stored(psm_dataset(impressions, conversions, site_sessions, user_features, study, treated, controls), "psm_dataset")
     for row in cohort_summary(psm).orderBy("treatment").collect():
         log.info("cohort check: %s", row.asDict())
     return psm

@@ -75,18 +75,22 @@ def propensity_match(psm: DataFrame, study: Study = DEFAULT) -> DataFrame:
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` to `path` (which must not exist) and continue from the stored rows."""
+    """Write `df` to `path` (which must not exist) and continue from the stored rows.
+
+    The rows are read back with the written schema, so an empty result (a
+    write with no files) reads as an empty table.
+    """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def manifest(spark: SparkSession, out_root: str, names: tuple[str, ...] = RESULT_TABLES) -> DataFrame:
-    """One row per stored result table: its name, path and row count (from Parquet metadata)."""
+def manifest(out_root: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per stored result table: its step, name, path and row count (from Parquet metadata)."""
     parts = [
-        spark.read.parquet(f"{out_root}/{n}")
-        .agg(F.count("*").alias("rows"))
-        .select(F.lit(i).alias("step"), F.lit(n).alias("table"), F.lit(f"{out_root}/{n}").alias("path"), "rows")
-        for i, n in enumerate(names, start=1)
+        t.agg(F.count("*").alias("rows")).select(
+            F.lit(i).alias("step"), F.lit(n).alias("table"), F.lit(f"{out_root}/{n}").alias("path"), "rows"
+        )
+        for i, (n, t) in enumerate(tables.items(), start=1)
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -94,7 +98,7 @@ def manifest(spark: SparkSession, out_root: str, names: tuple[str, ...] = RESULT
     return out
 
 
-def measure_incrementality(
+def run_measurement(
     spark: SparkSession,
     impressions: DataFrame,
     conversions: DataFrame,
@@ -104,8 +108,8 @@ def measure_incrementality(
     out_root: str,
     study: Study = DEFAULT,
     score: str = "propensity",
-) -> DataFrame:
-    """Run the whole measurement into a new folder `out_root`; returns the manifest of stored tables.
+) -> dict[str, DataFrame]:
+    """Run the whole measurement into a new folder `out_root`; returns the stored tables by name.
 
     `score="propensity"` matches on the fitted propensity logit, the method's
     own path; `score="fixed"` matches on the deterministic stand-in score, for
@@ -116,34 +120,56 @@ def measure_incrementality(
         raise ValueError(f"unknown score {score}")
     root = out_root.rstrip("/")
 
+    stored: dict[str, DataFrame] = {}
+
     def p(name: str) -> str:
         return f"{root}/{name}"
 
-    treated = _store(cohorts.treated_users(impressions, study), p("treated_users"))
-    psm = _store(cohorts.psm_dataset(impressions, conversions, site_sessions, user_features, study, treated=treated), p("psm_dataset"))
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        stored[name] = _store(df, p(name))
+        return stored[name]
+
+    treated = keep("treated_users", cohorts.treated_users(impressions, study))
+    psm = keep("psm_dataset", cohorts.psm_dataset(impressions, conversions, site_sessions, user_features, study, treated=treated))
     scored_plan = propensity_scored_rows(psm, study) if score == "propensity" else matching.scored_rows(psm)
-    scored = _store(scored_plan, p("scores"))
-    pairs = _store(matching.stratified_match(scored, study), p("pairs"))
-    mp = _store(matching.matched_pairs(pairs, psm), p("matched_pairs"))
+    scored = keep("scores", scored_plan)
+    pairs = keep("pairs", matching.stratified_match(scored, study))
+    mp = keep("matched_pairs", matching.matched_pairs(pairs, psm))
 
-    report = _store(diagnostics.balance_report(psm, pairs, study), p("balance_report"))
+    report = keep("balance_report", diagnostics.balance_report(psm, pairs, study))
     diagnostics.warn_on_imbalance(report)
-    seg_lift = _store(lift.segment_lift(mp, study), p("segment_lift"))
-    _store(lift.incremental_cpa(mp, treated), p("incremental_cpa"))
-    _store(lift.channel_incremental_cpa(mp, treated), p("channel_incremental_cpa"))
-    _store(lift.audience_lift(mp), p("audience_lift"))
-    _store(planning.frequency_curve(mp, treated, study), p("frequency_curve"))
-    spend = _store(lift.segment_spend(psm), p("segment_spend"))
+    seg_lift = keep("segment_lift", lift.segment_lift(mp, study))
+    keep("incremental_cpa", lift.incremental_cpa(mp, treated))
+    keep("channel_incremental_cpa", lift.channel_incremental_cpa(mp, treated))
+    keep("audience_lift", lift.audience_lift(mp))
+    keep("frequency_curve", planning.frequency_curve(mp, treated, study))
+    spend = keep("segment_spend", lift.segment_spend(psm))
 
     plans, rejected = budget.load_budget_plans(budget_plans)
     rejected.write.mode("errorifexists").parquet(p("rejected_budget_plans"))
     plans = _store(plans, p("budget_plans"))
-    projection = _store(budget.project_budget(spark, seg_lift, spend, plans, study, "whole"), p("budget_projection"))
-    _store(budget.budget_summary(projection, study), p("budget_summary"))
+    projection = keep("budget_projection", budget.project_budget(spark, seg_lift, spend, plans, study, "whole"))
+    keep("budget_summary", budget.budget_summary(projection, study))
     reported = attribution.any_touch_totals(impressions, conversions, study)
-    _store(lift.portfolio_comparison(reported, mp, treated, study), p("portfolio_comparison"))
+    keep("portfolio_comparison", lift.portfolio_comparison(reported, mp, treated, study))
     log.info("measurement stored under %s", root)
-    return manifest(spark, root)
+    return {n: stored[n] for n in RESULT_TABLES}
+
+
+def measure_incrementality(
+    spark: SparkSession,
+    impressions: DataFrame,
+    conversions: DataFrame,
+    site_sessions: DataFrame,
+    user_features: DataFrame,
+    budget_plans: DataFrame,
+    out_root: str,
+    study: Study = DEFAULT,
+    score: str = "propensity",
+) -> DataFrame:
+    """Run the whole measurement into a new folder `out_root`; returns the manifest of stored tables."""
+    tables = run_measurement(spark, impressions, conversions, site_sessions, user_features, budget_plans, out_root, study, score)
+    return manifest(out_root.rstrip("/"), tables)
 
 
 def month_window(month: str, study: Study = DEFAULT) -> Study:
@@ -171,35 +197,36 @@ def monthly_refresh(
     The run's own tables go to a new folder under `run_root`. Each reporting
     table is partitioned by `month` (the month's first day) and written with
     dynamic partition overwrite, so other months stay as they are and a rerun
-    replaces only this one. Returns the rows now stored for the month, per
-    reporting table.
+    replaces only this one. A reporting table with no rows for the month
+    writes nothing, so an earlier run's rows for that month stay. Returns the
+    rows now stored for the month, per reporting table.
     """
     month_study = month_window(month, study)
     run = f"{run_root.rstrip('/')}/run-{month}-{uuid.uuid4().hex[:12]}"
-    measure_incrementality(
-        spark, impressions, conversions, site_sessions, user_features, budget_plans, run, month_study, score
-    ).collect()
+    tables = run_measurement(spark, impressions, conversions, site_sessions, user_features, budget_plans, run, month_study, score)
     month_value = F.lit(month_study.window_start.date()).cast("date")
+    schemas = {}
     for name, source in REFRESH_OUTPUTS.items():
-        table = spark.read.parquet(f"{run}/{source}").withColumn("month", month_value)
+        table = tables[source].withColumn("month", month_value)
+        schemas[name] = table.schema
         (
             table.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
             .parquet(f"{target_root.rstrip('/')}/{name}")
         )
-    return refreshed_month(spark, target_root, month)
+    return refreshed_month(spark, target_root, month, schemas)
 
 
-def refreshed_month(spark: SparkSession, target_root: str, month: str) -> DataFrame:
-    """Row counts of one month in each reporting table, read back from storage."""
+def refreshed_month(spark: SparkSession, target_root: str, month: str, schemas: dict) -> DataFrame:
+    """Row counts of one month in each reporting table (name -> schema), read back from storage."""
     day = datetime.strptime(month, "%Y-%m").date()
     parts = [
-        spark.read.parquet(f"{target_root.rstrip('/')}/{name}")
+        spark.read.schema(schemas[name]).parquet(f"{target_root.rstrip('/')}/{name}")
         .where(F.col("month") == F.lit(day))
         .agg(F.count("*").alias("rows"))
         .select(F.lit(name).alias("output"), F.lit(day).alias("month"), "rows")
-        for name in REFRESH_OUTPUTS
+        for name in schemas
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -58,7 +58,7 @@ def ingest_events(
     bad.write.mode("errorifexists").parquet(quarantine_path)
     clean = dedupe_by_date(good, id_col, ts_col)
     clean.write.mode("errorifexists").partitionBy("event_date").parquet(out_path)
-    return spark.read.parquet(out_path).select(*good.columns, "event_date")
+    return spark.read.schema(clean.schema).parquet(out_path).select(*good.columns, "event_date")
 
 
 def ingest_impressions(spark: SparkSession, root: str, out_path: str, quarantine_path: str) -> DataFrame:
