@@ -9,11 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "incrementum") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE with skew joins, no UI."""
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "incrementum") -> SparkSession:
+    """A session with the settings the jobs assume: UTC, AQE with skew joins, no UI.
+
+    With `master=None` the master comes from the launcher (spark-submit on a
+    cluster), as do the resources.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
+        builder.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
