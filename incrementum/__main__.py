@@ -1,6 +1,6 @@
 """Run one named job and store its result as Parquet.
 
-    spark-submit -m incrementum segment_lift /data/media /data/out/segment_lift
+    spark-submit --py-files incrementum.zip incrementum/__main__.py segment_lift /data/media /data/out/segment_lift
     python -m incrementum monthly_delivery /data/media /tmp/delivery --master 'local[*]'
 
 The job reads `<input_root>/<table>.parquet` for its input tables, uses the
