@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import exact_dedup, pieces
+from incrementum.llm import exact_dedup, pieces, shingle_join
 from incrementum.sources.tables import table_path
 
 
@@ -29,3 +29,8 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.similar_groups(_table(spark, root, "documents"), width=4, percent=85)
