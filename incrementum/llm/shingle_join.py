@@ -27,6 +27,7 @@ COUNTED_BYTES = 32 << 20
 PROFILE_PARTS = 16
 PARTS = np.arange(PROFILE_PARTS, dtype=np.uint64) << np.uint64(60)
 PAIRS_PER_ROW = 8
+WANTED_BITS = 1 << 24
 
 
 def _common_counts(width: int) -> Callable:
@@ -113,17 +114,40 @@ ROW_NAMES = ["doc_id", "class", "size", "shingle", "place", "profile"]
 ROW_TYPES = "doc_id long, class long, size int, shingle long, place int, profile array<int>"
 
 
-def _set_rows(width: int) -> Callable:
+def _set_rows(width: int, wanted: Broadcast) -> Callable:
+    """The shingle sets of the classes that `wanted` has a bit for, and of the few that share one of its bits."""
+
     def run(batches):
-        for batch in blocks(batches, 1):
-            sets = shingle_sets(batch.column(1), width)
-            names = [_class_of(s) for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.int64()), batch.column(0), pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "wanted", "shingles"])
+        seen = set()
+        for batch in blocks(batches, 0):
+            if len(seen) > COMMON_SHINGLES:
+                seen.clear()
+            rows = {}
+            for found in shingle_sets(batch.column(0), width):
+                name = _class_of(found)
+                if name not in seen and wanted.value[name % WANTED_BITS]:
+                    rows[name] = found.tobytes()
+            seen.update(rows)
+            yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], ["class", "shingles"])
 
     return run
 
 
+def _sets(rows: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """The shingles of each of `classes`, taken again from the texts.
+
+    A bitmap of the classes (one byte a bit, WANTED_BITS bytes) keeps most other documents out of the shuffle.
+    """
+    bit = F.pmod("class", F.lit(WANTED_BITS)) + 1
+    maps = classes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    wanted = np.zeros(WANTED_BITS, dtype=bool)
+    for r in maps.toLocalIterator():
+        part = np.unpackbits(np.frombuffer(r["bits"], np.uint8), bitorder="little")
+        wanted[(r["part"] - 1) * len(part) :][: len(part)] = part
+    found = rows.select("text").mapInArrow(_set_rows(width, rows.sparkSession.sparkContext.broadcast(wanted)), "class long, shingles binary")
+    return found.join(classes, "class", "left_semi").dropDuplicates(["class"])
+
+
 def _verify_rows(percent: int) -> Callable:
     def run(batches):
         for batch in batches:
@@ -167,12 +191,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Only shingles that two classes hold can link anything.
     shared = entries.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     meeting = stored(entries.join(stored(shared.select("shingle"), "shared"), "shingle").distinct(), "meeting")
-    involved = meeting.select("class").distinct()
-    classes = members.join(involved, "class").groupBy("class").agg(F.min("doc_id").alias("wanted"), F.first("profile").alias("profile"))
-    classes = stored(classes, "classes")
-    meeting = stored(meeting.join(classes.select("class", "profile"), "class"), "meeting")
+    profiles = members.join(meeting.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.first("profile").alias("profile"))
+    meeting = stored(meeting.join(stored(profiles, "profiles"), "class"), "meeting")
 
-    sets = None
+    sets = spark.createDataFrame([], "class long, shingles binary")
+    groups = spark.createDataFrame([], "class long, component long")
+    progress = True
     checked = spark.createDataFrame([], "a long, b long, linked boolean")
     state = meeting.withColumn("label", F.col("class"))
     while True:
@@ -184,7 +208,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         work = open_shingles.agg(F.sum("n").alias("rows"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
         if not work["rows"]:
             break
-        every = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or sets is not None and not progress
+        every = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or not progress
         if every:
             left = state.join(open_shingles.select("shingle"), "shingle")
             pairs = left.alias("x").join(left.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
@@ -193,8 +217,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             pairs = state.alias("x").join(leads.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
         pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
         pairs = stored(pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
-        if sets is None:
-            sets = stored(_sets(rows, classes, width), "sets")
+        missing = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sets, "class", "left_anti")
+        sets = sets.unionByName(stored(_sets(rows, stored(missing, "missing"), width), "sets"))
         first = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("left")), "a")
         full = first.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("right")), "b").select("a", "b", "left", "right")
         new = stored(full.mapInArrow(_verify_rows(percent), "a long, b long, linked boolean"), "verified")
@@ -206,8 +230,6 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             break
         state = stored(meeting.join(groups, "class", "left").select("*", F.coalesce("component", "class").alias("label")).drop("component"), "state")
 
-    if sets is None:
-        groups = spark.createDataFrame([], "class long, component long")
     named = members.groupBy("class").agg(F.min("doc_id").alias("least")).join(groups, "class", "left")
     named = stored(named.select("class", "least", F.coalesce("component", "class").alias("component")), "named")
     roots = named.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -217,15 +239,6 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
-def _sets(rows: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """The shingles of each class, taken again from the text of one member."""
-    wanted = classes.select("class", "wanted")
-    texts = rows.join(wanted.select("wanted").distinct(), rows["doc_id"].eqNullSafe(wanted["wanted"])).select("doc_id", "text")
-    sets = texts.mapInArrow(_set_rows(width), "class long, wanted long, shingles binary")
-    same = (sets["class"] == wanted["class"]) & sets["wanted"].eqNullSafe(wanted["wanted"])
-    return sets.join(wanted, same, "left_semi").select("class", "shingles").dropDuplicates(["class"])
-
-
 def drop_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of `docs` that stay when one document of each similar group does: the one that names the group."""
     groups = similar_groups(docs, doc_id, text, width, percent)
