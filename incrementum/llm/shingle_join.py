@@ -26,8 +26,9 @@ COMMON_IN_BATCH = 8
 COUNTED_BYTES = 32 << 20
 PROFILE_PARTS = 16
 PARTS = np.arange(PROFILE_PARTS, dtype=np.uint64) << np.uint64(60)
-PAIRS_PER_ROW = 8
+PAIRS_PER_ROW = 2
 WANTED_BITS = 1 << 24
+KEPT_BYTES = 5  # of each hash when two sets are compared: one in a million pairs of 1,000 shingles then has a chance match
 
 
 def _common_counts(width: int) -> Callable:
@@ -126,7 +127,7 @@ def _set_rows(width: int, wanted: Broadcast) -> Callable:
             for found in shingle_sets(batch.column(0), width):
                 name = _class_of(found)
                 if name not in seen and wanted.value[name % WANTED_BITS]:
-                    rows[name] = found.tobytes()
+                    rows[name] = found.view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES :].tobytes()
             seen.update(rows)
             yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], ["class", "shingles"])
 
@@ -153,8 +154,10 @@ def _verify_rows(percent: int) -> Callable:
         for batch in batches:
             links = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
+                kept = np.frombuffer(a.as_py() + b.as_py(), np.uint8).reshape(-1, KEPT_BYTES)
+                both = np.zeros((len(kept), 8), np.uint8)
+                both[:, 8 - KEPT_BYTES :] = kept
+                both = np.sort(both.view(np.uint64)[:, 0])
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 links.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(links, pa.bool_())], ["a", "b", "linked"])
@@ -194,9 +197,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     profiles = members.join(meeting.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.first("profile").alias("profile"))
     meeting = stored(meeting.join(stored(profiles, "profiles"), "class"), "meeting")
 
-    sets = spark.createDataFrame([], "class long, shingles binary")
     groups = spark.createDataFrame([], "class long, component long")
-    progress = True
+    before = float("inf")
     checked = spark.createDataFrame([], "a long, b long, linked boolean")
     state = meeting.withColumn("label", F.col("class"))
     while True:
@@ -208,7 +210,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         work = open_shingles.agg(F.sum("n").alias("rows"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
         if not work["rows"]:
             break
-        every = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or not progress
+        every = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or work["pairs"] > before / 2
+        before = work["pairs"]
         if every:
             left = state.join(open_shingles.select("shingle"), "shingle")
             pairs = left.alias("x").join(left.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
@@ -217,12 +220,10 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             pairs = state.alias("x").join(leads.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
         pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
         pairs = stored(pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
-        missing = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(sets, "class", "left_anti")
-        sets = sets.unionByName(stored(_sets(rows, stored(missing, "missing"), width), "sets"))
+        sets = _sets(rows, stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "wanted"), width)
         first = pairs.join(sets.select(F.col("class").alias("a"), F.col("shingles").alias("left")), "a")
         full = first.join(sets.select(F.col("class").alias("b"), F.col("shingles").alias("right")), "b").select("a", "b", "left", "right")
         new = stored(full.mapInArrow(_verify_rows(percent), "a long, b long, linked boolean"), "verified")
-        progress = bool(new.where("linked").take(1))
         checked = checked.unionByName(new)
         groups = components(checked.where("linked"), "a", "b").select(F.col("node").alias("class"), "component")
         groups = stored(groups, "groups")
