@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import exact_dedup, pieces, shingle_join
+from incrementum.llm import contamination, exact_dedup, pieces, shingle_join
 from incrementum.sources.tables import table_path
 
 
@@ -34,3 +34,8 @@ def piece_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return shingle_join.similar_groups(_table(spark, root, "documents"), width=4, percent=85)
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the share of it that was found."""
+    return contamination.contained_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

@@ -4,7 +4,7 @@ Every document's distinct shingles are put in one order for the whole table, rar
 similar enough then share a shingle near the start of both (prefix filter), so only those few shingles are joined.
 Length, position and a coarse profile of the rest rule out most pairs that meet; what is left is compared in full,
 once per pair. Copies with equal shingle sets are one class throughout, and pairs whose documents other links have
-joined already are not compared, so a large group of near copies costs about one comparison per member.
+joined already are not compared, so most members of a large group of near copies meet a few leaders only.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from incrementum.llm.storage import stored
 COMMON_SHINGLES = 65_536
 COMMON_IN_BATCH = 8
 COUNTED_BYTES = 32 << 20
-PROFILE_PARTS = 16
-PARTS = np.arange(PROFILE_PARTS, dtype=np.uint64) << np.uint64(60)
+PROFILE_LONGS = 4
+PARTS = np.arange(8 * PROFILE_LONGS, dtype=np.uint64) << np.uint64(59)
 PAIRS_PER_ROW = 2
+LEADERS = 16
 WANTED_BITS = 1 << 24
 KEPT_BYTES = 5  # of each hash when two sets are compared: one in a million pairs of 1,000 shingles then has a chance match
 
@@ -94,16 +95,16 @@ def _prefix_rows(width: int, percent: int, common: Broadcast) -> Callable:
                 kept.append(found[first])
                 places.append(np.arange(length))
                 counts.append(length)
-                profiles.append(np.diff(np.searchsorted(found, PARTS, side="left"), append=n))
+                profiles.append(np.minimum(np.diff(np.searchsorted(found, PARTS), append=n), 255).astype(np.uint8).view(np.int64))
             counts = np.array(counts)
             names, sizes = np.array(names, dtype=np.int64), np.array(sizes)
             entries = pa.RecordBatch.from_arrays(
                 [pa.nulls(int(counts.sum()), pa.int64()), pa.array(np.repeat(names, counts)), pa.array(np.repeat(sizes, counts), pa.int32()),
-                 pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(places), pa.int32()), pa.nulls(int(counts.sum()), pa.list_(pa.int32()))],
+                 pa.array(np.concatenate(kept).view(np.int64)), pa.array(np.concatenate(places), pa.int32()), pa.nulls(int(counts.sum()), pa.list_(pa.int64()))],
                 names=ROW_NAMES)
             documents = pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names), pa.array(sizes, pa.int32()), pa.nulls(len(names), pa.int64()),
-                 pa.array(np.full(len(names), -1), pa.int32()), pa.array(profiles, pa.list_(pa.int32()))],
+                 pa.array(np.full(len(names), -1), pa.int32()), pa.array(profiles, pa.list_(pa.int64()))],
                 names=ROW_NAMES)
             yield documents
             yield entries
@@ -112,7 +113,7 @@ def _prefix_rows(width: int, percent: int, common: Broadcast) -> Callable:
 
 
 ROW_NAMES = ["doc_id", "class", "size", "shingle", "place", "profile"]
-ROW_TYPES = "doc_id long, class long, size int, shingle long, place int, profile array<int>"
+ROW_TYPES = "doc_id long, class long, size int, shingle long, place int, profile array<long>"
 
 
 def _set_rows(width: int, wanted: Broadcast) -> Callable:
@@ -172,7 +173,8 @@ def _may_link(percent: int) -> Column:
     overlap = F.ceil(total * percent / F.lit(100 + percent) - F.lit(1e-9))
     by_length = (F.least(x("size"), y("size")) * 100 >= F.greatest(x("size"), y("size")) * percent)
     by_place = F.least(x("size") - x("place"), y("size") - y("place")) >= overlap
-    apart = sum((F.abs(x("profile")[i] - y("profile")[i]) for i in range(PROFILE_PARTS)), F.lit(0))
+    part = lambda c, i, j: F.shiftright(c[i], 8 * j).bitwiseAND(255)
+    apart = sum((F.abs(part(x("profile"), i, j) - part(y("profile"), i, j)) for i in range(PROFILE_LONGS) for j in range(8)), F.lit(0))
     return by_length & by_place & (apart <= total - 2 * overlap)
 
 
@@ -198,26 +200,26 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     meeting = stored(meeting.join(stored(profiles, "profiles"), "class"), "meeting")
 
     groups = spark.createDataFrame([], "class long, component long")
-    before = float("inf")
+    before, turn = float("inf"), 0
     checked = spark.createDataFrame([], "a long, b long, linked boolean")
     state = meeting.withColumn("label", F.col("class"))
     while True:
-        open_shingles = state.groupBy("shingle").agg(
-            F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"),
-            F.min_by(F.struct("class", "size", "place", "profile", "label"), F.xxhash64("label", "class")).alias("lead"),
-        ).where("low < high")
-        open_shingles = stored(open_shingles, "open")
-        work = open_shingles.agg(F.sum("n").alias("rows"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
+        labels = state.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+        apart = labels.groupBy("shingle").agg(
+            F.sum("n").alias("n"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where("pairs > 0")
+        apart = stored(apart, "apart")
+        work = apart.agg(F.sum("n").alias("rows"), F.sum("pairs").alias("pairs")).first()
         if not work["rows"]:
             break
-        every = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or work["pairs"] > before / 2
-        before = work["pairs"]
+        every = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or work["pairs"] > 0.8 * before
+        before, turn = work["pairs"], turn + 1
+        left = state.join(apart, "shingle")
+        # Unless few pairs are left, about LEADERS members of each shingle are compared with all others first.
+        leads = left if every else left.where(F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(1 << 30)) * F.col("n") < LEADERS << 30)
+        meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
         if every:
-            left = state.join(open_shingles.select("shingle"), "shingle")
-            pairs = left.alias("x").join(left.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.class") < F.col("y.class")) & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
-        else:  # each member against one leader of its shingle
-            leads = open_shingles.select("shingle", "lead.*")
-            pairs = state.alias("x").join(leads.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & _may_link(percent))
+            meet &= F.col("x.class") < F.col("y.class")
+        pairs = left.alias("x").join(leads.alias("y"), meet & _may_link(percent))
         pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
         pairs = stored(pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
         sets = _sets(rows, stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "wanted"), width)

@@ -57,6 +57,7 @@ def rows():
 @pytest.mark.parametrize(("width", "percent", "pairs_per_row"), [(4, 85, 8), (5, 80, 0), (2, 50, 2)])
 def test_groups_equal_brute_force(spark, rows, monkeypatch, width, percent, pairs_per_row):
     monkeypatch.setattr(shingle_join, "PAIRS_PER_ROW", pairs_per_row)
+    monkeypatch.setattr(shingle_join, "LEADERS", 3)
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, class string, size int")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(docs, width=width, percent=percent).collect()}
     assert got == brute_force(rows, width, percent)
