@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import contamination, exact_dedup, pieces, shingle_join
+from incrementum.llm import contamination, exact_dedup, pieces, quality, shingle_join, toxicity
+from incrementum.llm.labelled import fold
 from incrementum.sources.tables import table_path
 
 
@@ -39,3 +40,18 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and the share of it that was found."""
     return contamination.contained_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def _decided(scores: DataFrame, limit: float) -> DataFrame:
+    return scores.select("doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= limit).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the held-out fold."""
+    docs = _table(spark, root, "documents")
+    return _decided(toxicity.toxicity_scores(docs, toxicity.fit(docs, _table(spark, root, "labels"))), 0.5)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, learned from the labels outside the held-out fold."""
+    return _decided(quality.quality_scores(_table(spark, root, "documents"), _table(spark, root, "labels")), 0.3)
