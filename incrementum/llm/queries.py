@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import contamination, exact_dedup, pieces, quality, shingle_join, toxicity
+from incrementum.llm import contamination, exact_dedup, personal_data, pieces, quality, shingle_join, toxicity
 from incrementum.llm.labelled import fold
 from incrementum.sources.tables import table_path
 
@@ -55,3 +55,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from the labels outside the held-out fold."""
     return _decided(quality.quality_scores(_table(spark, root, "documents"), _table(spark, root, "labels")), 0.3)
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    return personal_data.personal_data(_table(spark, root, "documents"))
