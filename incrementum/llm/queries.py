@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import contamination, exact_dedup, personal_data, pieces, quality, shingle_join, toxicity
+from incrementum.llm import contamination, exact_dedup, paragraphs, personal_data, pieces, quality, shingle_join, toxicity
 from incrementum.llm.labelled import fold
 from incrementum.sources.tables import table_path
 
@@ -60,3 +60,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def personal_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     return personal_data.personal_data(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Paragraphs that occur in several places, nearly or exactly, with the copy that stays."""
+    return paragraphs.repeated_paragraphs(_table(spark, root, "documents"))

@@ -59,7 +59,7 @@ def common_shingles(rows: DataFrame, width: int) -> np.ndarray:
     return np.array([r["shingle"] for r in top.collect()], dtype=np.int64).view(np.uint64)
 
 
-def _class_of(found: np.ndarray) -> int:
+def class_of(found: np.ndarray) -> int:
     """A 64-bit name for a set of shingles."""
     if not len(found):
         return 0
@@ -81,7 +81,7 @@ def _prefix_rows(width: int, percent: int, common: Broadcast) -> Callable:
             names, sizes, kept, places, counts, profiles = [], [], [], [], [], []
             for found in shingle_sets(batch.column(1), width):
                 n = len(found)
-                names.append(_class_of(found))
+                names.append(class_of(found))
                 sizes.append(n)
                 length = n - _needed(n, percent) + 1 if n else 0
                 first = np.arange(n)
@@ -126,7 +126,7 @@ def _set_rows(width: int, wanted: Broadcast) -> Callable:
                 seen.clear()
             rows = {}
             for found in shingle_sets(batch.column(0), width):
-                name = _class_of(found)
+                name = class_of(found)
                 if name not in seen and wanted.value[name % WANTED_BITS]:
                     rows[name] = found.view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES :].tobytes()
             seen.update(rows)
@@ -178,27 +178,13 @@ def _may_link(percent: int) -> Column:
     return by_length & by_place & (apart <= total - 2 * overlap)
 
 
-def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least `percent` / 100.
+def linked_classes(rows: DataFrame, meeting: DataFrame, width: int, percent: int, may_link: Column) -> DataFrame:
+    """Components (class, component) of the shingle sets whose similarity is at least `percent` / 100.
 
-    Returns one row per input row: doc_id, n_shingles and component_id, the smallest id that links lead to. ASCII
-    letters count without case; a text of fewer than `width` words is one shingle; a text without words, null or
-    empty, has no shingles and stays alone. Rows that repeat a document are linked like any copies. Rows with a null
-    id take part, but name a group only if all its ids are null.
+    `meeting` has a row for each class and each key (column `shingle`) under which it may meet others. Two classes that
+    share a key and pass `may_link`, a condition on the rows x and y, are compared in full unless links have joined them.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    common = spark.sparkContext.broadcast(common_shingles(rows, width))
-    found = stored(rows.mapInArrow(_prefix_rows(width, percent, common), ROW_TYPES), "prefixes")
-    members = found.where("place = -1").select("doc_id", "class", "size", "profile")
-    entries = found.where("place >= 0").select("class", "size", "shingle", "place")
-
-    # Only shingles that two classes hold can link anything.
-    shared = entries.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    meeting = stored(entries.join(stored(shared.select("shingle"), "shared"), "shingle").distinct(), "meeting")
-    profiles = members.join(meeting.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.first("profile").alias("profile"))
-    meeting = stored(meeting.join(stored(profiles, "profiles"), "class"), "meeting")
-
+    spark = rows.sparkSession
     groups = spark.createDataFrame([], "class long, component long")
     before, turn = float("inf"), 0
     checked = spark.createDataFrame([], "a long, b long, linked boolean")
@@ -219,7 +205,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
         if every:
             meet &= F.col("x.class") < F.col("y.class")
-        pairs = left.alias("x").join(leads.alias("y"), meet & _may_link(percent))
+        pairs = left.alias("x").join(leads.alias("y"), meet & may_link)
         pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
         pairs = stored(pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
         sets = _sets(rows, stored(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "wanted"), width)
@@ -232,7 +218,31 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         if every:
             break
         state = stored(meeting.join(groups, "class", "left").select("*", F.coalesce("component", "class").alias("label")).drop("component"), "state")
+    return groups
+
+
+def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 4, percent: int = 85) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least `percent` / 100.
+
+    Returns one row per input row: doc_id, n_shingles and component_id, the smallest id that links lead to. ASCII
+    letters count without case; a text of fewer than `width` words is one shingle; a text without words, null or
+    empty, has no shingles and stays alone. Rows that repeat a document are linked like any copies. Rows with a null
+    id take part, but name a group only if all its ids are null.
+    """
+    spark = docs.sparkSession
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    common = spark.sparkContext.broadcast(common_shingles(rows, width))
+    found = stored(rows.mapInArrow(_prefix_rows(width, percent, common), ROW_TYPES), "prefixes")
+    members = found.where("place = -1").select("doc_id", "class", "size", "profile")
+    entries = found.where("place >= 0").select("class", "size", "shingle", "place")
+
+    # Only shingles that two classes hold can link anything.
+    shared = entries.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    meeting = stored(entries.join(stored(shared.select("shingle"), "shared"), "shingle").distinct(), "meeting")
+    profiles = members.join(meeting.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.first("profile").alias("profile"))
+    meeting = stored(meeting.join(stored(profiles, "profiles"), "class"), "meeting")
 
+    groups = linked_classes(rows, meeting, width, percent, _may_link(percent))
     named = members.groupBy("class").agg(F.min("doc_id").alias("least")).join(groups, "class", "left")
     named = stored(named.select("class", "least", F.coalesce("component", "class").alias("component")), "named")
     roots = named.groupBy("component").agg(F.min("least").alias("component_id"))
