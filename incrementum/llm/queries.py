@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import contamination, exact_dedup, paragraphs, personal_data, pieces, quality, shingle_join, token_counts, toxicity
+from incrementum.llm import contamination, exact_dedup, paragraphs, personal_data, pieces, quality, repeated_bytes, shingle_join, token_counts, toxicity
 from incrementum.llm.labelled import fold
 from incrementum.sources.tables import table_path
 
@@ -70,3 +70,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """The number of tokens of every document under a unigram vocabulary."""
     return token_counts.token_counts(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur elsewhere."""
+    left = repeated_bytes.remove_repeated(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
