@@ -81,11 +81,11 @@ def clipped_logit(p: str | Column, eps: float = 1e-6) -> Column:
 def erfc(x: str | Column, terms: int = 120) -> Column:
     """Complementary error function of a non-negative argument, as a column.
 
-    erf(x) = 2/sqrt(pi) * exp(-x^2) * sum_k x^(2k+1) 2^k / (1*3*...*(2k+1)).
-    The series converges for every x; with x capped at 6 (where erfc is below
-    3e-17) and 120 terms the result is within about 1e-14 of the exact value.
+    Below 2 it is 1 - erf(x), with erf(x) = 2/sqrt(pi) * exp(-x^2) * sum_k x^(2k+1) 2^k / (1*3*...*(2k+1)). Above,
+    where that difference would lose the small result, it is exp(-x^2) / sqrt(pi) / (x + 1/2 / (x + 2/2 / (x + ...))).
     """
-    c = F.least(F.abs(_col(x)), F.lit(6.0))
+    size = F.abs(_col(x))
+    c = F.least(size, F.lit(2.0))
     two_x2 = F.lit(2.0) * c * c
     acc = F.aggregate(
         F.sequence(F.lit(1), F.lit(terms)),
@@ -97,8 +97,10 @@ def erfc(x: str | Column, terms: int = 120) -> Column:
         lambda a: a["s"],
     )
     erf = F.lit(2.0 / math.sqrt(math.pi)) * F.exp(-c * c) * acc
-    out = F.greatest(F.least(F.lit(1.0) - erf, F.lit(1.0)), F.lit(0.0))
-    return F.when(_col(x).isNotNull(), out)
+    far = F.greatest(size, F.lit(2.0))
+    fraction = F.aggregate(F.sequence(F.lit(terms), F.lit(1)), far, lambda f, k: far + k / F.lit(2.0) / f)
+    tail = F.exp(-far * far) / F.lit(math.sqrt(math.pi)) / fraction
+    return F.when(_col(x).isNotNull(), F.when(size < 2, F.lit(1.0) - erf).otherwise(tail))
 
 
 def md5_unsigned_prefix(text: Column, hex_digits: int = 8) -> Column:

@@ -166,7 +166,7 @@ def budget_shift(seg_lift: DataFrame, seg_spend: DataFrame, study: Study = DEFAU
     """Move spend from retargeting to prospecting, pro rata to current spend, keeping the total flat.
 
     The amount defaults to `share` of all retargeting spend and never exceeds
-    it. Windows run over the per-segment table, which holds one row per segment.
+    it; nothing moves when no prospecting segment has spend. Windows run over the per-segment table, which holds one row per segment.
     """
     segments = segment_table(seg_lift, seg_spend).withColumn("_rt", is_retargeting("audience_type"))
     cur0 = F.coalesce(F.col("current_spend"), F.lit(0.0))
@@ -174,6 +174,7 @@ def budget_shift(seg_lift: DataFrame, seg_spend: DataFrame, study: Study = DEFAU
     rt_total = F.sum(F.when(F.col("_rt"), cur0).otherwise(0.0)).over(everything)
     pr_total = F.sum(F.when(~F.col("_rt"), cur0).otherwise(0.0)).over(everything)
     amt = rt_total * F.lit(share) if amount is None else F.least(F.lit(float(amount)), rt_total)
+    amt = F.when(pr_total > 0, amt).otherwise(0.0)
     delta = F.when(F.col("_rt"), -amt * F.try_divide(cur0, rt_total)).otherwise(amt * F.try_divide(cur0, pr_total))
     shifted = segments.withColumn("optimised_spend", F.col("current_spend") + F.coalesce(delta, F.lit(0.0))).withColumn(
         "scenario_id", F.lit("shift")

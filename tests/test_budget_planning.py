@@ -105,3 +105,9 @@ def test_frequency_curve_baseline_and_peak(spark):
     assert got[("all", "06-09")]["is_peak"]
     assert round(got[("all", "06-09")]["change_vs_baseline"], 2) == 0.29
     assert round(got[("retargeting", "21+")]["change_vs_baseline"], 2) == -0.05
+
+
+def test_shift_moves_nothing_without_prospecting_spend(spark):
+    lift, spend = _lift_spend(spark, [("meta", "retargeting_hot", "FR", 100, 0.1, 300.0), ("meta", "prospecting_broad", "FR", 80, 0.05, None)])
+    shift = {r.audience_type: r.optimised_spend for r in budget.budget_shift(lift, spend).collect()}
+    assert shift["retargeting_hot"] == 300.0

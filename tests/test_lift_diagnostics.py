@@ -4,7 +4,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from incrementum.functions.columns import erfc
 from incrementum import jobs
 from incrementum.plans import diagnostics, lift, matching
 
@@ -147,3 +149,8 @@ def test_score_histogram_matches_numpy(spark, study):
         assert np.allclose(h["bin_lo"].to_numpy(), edges[:-1])
         dens, _ = np.histogram(v.to_numpy(), bins=40, density=True)
         assert np.allclose(h["density"].to_numpy(), dens)
+
+
+def test_p_values_keep_their_tail(spark):
+    rows = spark.range(0, 301).select((F.col("id") / 10 / math.sqrt(2)).alias("x")).select("x", erfc("x").alias("p")).collect()
+    assert all(math.isclose(r.p, math.erfc(r.x), rel_tol=1e-9) for r in rows)
