@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import contamination, exact_dedup, paragraphs, personal_data, pieces, quality, repeated_bytes, shingle_join, token_counts, toxicity
+from incrementum.llm import contamination, exact_dedup, passages, personal_data, pieces, quality, repeated_bytes, shingle_join, token_counts, toxicity
 from incrementum.llm.labelled import fold
 from incrementum.sources.tables import table_path
 
@@ -63,8 +63,8 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Paragraphs that occur in several places, nearly or exactly, with the copy that stays."""
-    return paragraphs.repeated_paragraphs(_table(spark, root, "documents"))
+    """Paragraphs and passages inside them that occur in several places, nearly or exactly, with the copy that stays."""
+    return passages.repeated_passages(_table(spark, root, "documents"))
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
