@@ -29,7 +29,6 @@ PARTS = np.arange(8 * PROFILE_LONGS, dtype=np.uint64) << np.uint64(59)
 PAIRS_PER_ROW = 2
 LEADERS = 16
 WANTED_BITS = 1 << 24
-KEPT_BYTES = 5  # of each hash when two sets are compared: one in a million pairs of 1,000 shingles then has a chance match
 
 
 def _common_counts(width: int) -> Callable:
@@ -128,7 +127,7 @@ def _set_rows(width: int, wanted: Broadcast) -> Callable:
             for found in shingle_sets(batch.column(0), width):
                 name = class_of(found)
                 if name not in seen and wanted.value[name % WANTED_BITS]:
-                    rows[name] = found.view(np.uint8).reshape(-1, 8)[:, 8 - KEPT_BYTES :].tobytes()
+                    rows[name] = found.tobytes()
             seen.update(rows)
             yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())], ["class", "shingles"])
 
@@ -155,10 +154,7 @@ def _verify_rows(percent: int) -> Callable:
         for batch in batches:
             links = []
             for a, b in zip(batch.column(2), batch.column(3), strict=True):
-                kept = np.frombuffer(a.as_py() + b.as_py(), np.uint8).reshape(-1, KEPT_BYTES)
-                both = np.zeros((len(kept), 8), np.uint8)
-                both[:, 8 - KEPT_BYTES :] = kept
-                both = np.sort(both.view(np.uint64)[:, 0])
+                both = np.sort(np.frombuffer(a.as_py() + b.as_py(), np.uint64))
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 links.append(100 * shared >= percent * (len(both) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(links, pa.bool_())], ["a", "b", "linked"])

@@ -1,6 +1,9 @@
 import random
 import re
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from incrementum.llm import shingle_join
@@ -69,3 +72,15 @@ def test_one_document_of_each_group_stays(spark, rows):
     assert left.columns == docs.columns
     assert {r.doc_id for r in left.collect()} == {low for _, low in brute_force(rows[:150], 5, 80).values()}
     assert similar_groups(docs.limit(0)).count() == 0
+
+
+def test_sets_are_compared_on_whole_hashes(monkeypatch):
+    high = np.arange(1, 101, dtype=np.uint64) << np.uint64(24)
+    monkeypatch.setattr(shingle_join, "shingle_sets", lambda column, width: [high + np.uint64(1), high + np.uint64(2)])
+    wanted = SimpleNamespace(value=np.ones(shingle_join.WANTED_BITS, dtype=bool))
+    [sets] = shingle_join._set_rows(5, wanted)(iter([pa.RecordBatch.from_pydict({"text": ["a", "b"]})]))
+    one, other = sets.column(1).to_pylist()
+    for right, linked in ((one, True), (other, False)):
+        pair = pa.RecordBatch.from_pydict({"a": [1], "b": [2], "left": [one], "right": [right]})
+        [found] = shingle_join._verify_rows(80)(iter([pair]))
+        assert found.column(2).to_pylist() == [linked]
