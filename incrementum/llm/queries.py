@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import contamination, exact_dedup, passages, personal_data, pieces, quality, repeated_bytes, shingle_join, token_counts, toxicity
+from incrementum.llm import collocations, contamination, exact_dedup, passages, personal_data, pieces, quality, repeated_bytes, shingle_join, token_counts, toxicity
 from incrementum.llm.labelled import fold
 from incrementum.sources.tables import table_path
 
@@ -76,3 +76,8 @@ def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur elsewhere."""
     left = repeated_bytes.remove_repeated(_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
