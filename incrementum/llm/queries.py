@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import collocations, contamination, exact_dedup, passages, personal_data, pieces, quality, repeated_bytes, shingle_join, token_counts, toxicity
+from incrementum.llm import collocations, contamination, exact_dedup, passages, personal_data, pieces, quality, repeated_bytes, shingle_join, token_alignment, token_counts, toxicity
 from incrementum.llm.labelled import fold
 from incrementum.sources.tables import table_path
 
@@ -81,3 +81,13 @@ def without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return collocations.collocations(_table(spark, root, "documents"))
+
+
+def aligned_token_links(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model overlap in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    rows = token_alignment.aligned_tokens(
+        _table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return rows.withColumn("groups_sha256", digest).drop("groups")
