@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incrementum.llm import collocations, contamination, exact_dedup, passages, personal_data, pieces, quality, repeated_bytes, shingle_join, token_alignment, token_counts, toxicity
+from incrementum.llm import collocations, contamination, exact_dedup, main_text, passages, personal_data, pieces, quality, repeated_bytes, shingle_join, token_alignment, token_counts, toxicity
 from incrementum.llm.labelled import fold
 from incrementum.sources.tables import table_path
 
@@ -91,3 +91,8 @@ def aligned_token_links(spark: SparkSession, root: str) -> DataFrame:
     )
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return rows.withColumn("groups_sha256", digest).drop("groups")
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, with its length in code points."""
+    return main_text.main_text(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
