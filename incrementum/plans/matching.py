@@ -1,14 +1,10 @@
 """Propensity matching as Spark jobs.
 
-Greedy matching without replacement is sequential inside a block, so the
-plans here make blocks as small and as many as the definition allows and run
-the greedy kernel once per block with `cogroup(...).applyInPandas`:
-
-* segments (stratified matching), countries (exclusive matching), or hash
-  shards of user ids inside a segment (sharded matching);
-* inside each of those, an exact further split wherever the sorted scores of
-  both arms leave a gap wider than the caliper - no pair can cross such a gap,
-  so the blocks on either side are independent and the result is unchanged.
+Greedy matching without replacement is one sequential pass per block: a
+segment (stratified matching), a country (exclusive matching), the whole table,
+or a hash shard of user ids inside a segment (sharded matching). The passes
+run over slabs of the score axis (`incrementum.operators.slab_match`), which
+give the same pairs while no task ever holds a whole large block.
 
 Only ids and scores cross into Python. Pairs are materialised once (a reliable
 checkpoint) so that every later step reads them instead of re-running the
@@ -28,13 +24,15 @@ from pyspark.sql import types as T
 
 from incrementum.config import DEFAULT, SEGMENT, Study
 from incrementum.functions import ratio
-from incrementum.operators.greedy_match import caliper_greedy, window_greedy
+from incrementum.operators.greedy_match import window_greedy
 from incrementum.operators.joins import bounded_broadcast
+from incrementum.operators.slab_match import match_in_slabs
 from incrementum.plans.cohorts import PSM_DATASET_CTE
 from incrementum.session import ensure_checkpoint_dir
 
 SEG = list(SEGMENT)
 ROW_KEY = ["user_id", *SEG]
+SLAB_ROWS = 500_000
 
 PAIRS_SCHEMA = T.StructType(
     [
@@ -77,89 +75,22 @@ def scored_rows(psm: DataFrame, score: Column | None = None) -> DataFrame:
 # Blocking -------------------------------------------------------------------------
 
 
-def _match_blocks(
-    treated: DataFrame,
-    controls: DataFrame,
-    blocks: Sequence[str],
-    caliper: float,
-    split_gaps: bool = True,
-) -> DataFrame:
-    """Run the greedy kernel in every block.
-
-    `treated` has `user_id`, the segment columns, `score` and the block
-    columns; `controls` has `control_user_id`, `score` and the block columns.
-    Both arms are stacked with a side flag and grouped once by block, so each
-    block reaches one Python call with its two arms. Treated rows are taken in
-    ascending (user_id, channel, audience_type, country) order, NULLs first.
+def _match_blocks(treated: DataFrame, controls: DataFrame, blocks: Sequence[str], caliper: float, slab_rows: int) -> DataFrame:
+    """Greedy pairs inside every block, in tasks that hold about `slab_rows` rows each.
 
-    With `split_gaps`, each block is first cut wherever its sorted scores
-    (both arms together) jump by more than the caliper; no pair can cross such
-    a cut, so the pieces are matched independently with the same result.
+    `treated` has `user_id`, the segment columns, `score` and the block columns; `controls` has `control_user_id`,
+    `score` and the block columns. Treated rows are taken in ascending (user_id, channel, audience_type, country)
+    order, NULLs first.
     """
-    b = list(blocks)
-    both = treated.select(*b, *ROW_KEY, "score", F.lit(1).alias("_side")).unionByName(
-        controls.select(
-            *b,
-            F.col("control_user_id").alias("user_id"),
-            *[F.lit(None).cast("string").alias(x) for x in SEG],
-            "score",
-            F.lit(0).alias("_side"),
-        )
+    found = match_in_slabs(treated, controls, blocks, ROW_KEY, caliper, slab_rows, materialize)
+    return found.select(
+        F.col("user_id").alias("treated_user_id"),
+        *SEG,
+        "control_user_id",
+        F.col("score").alias("treated_ps"),
+        F.col("control_score").alias("control_ps"),
+        F.abs(F.col("score") - F.col("control_score")).alias("ps_distance"),
     )
-    if split_gaps:
-        w = Window.partitionBy(*b).orderBy("score")
-        cut = F.when(F.col("score") - F.lag("score").over(w) > F.lit(caliper), 1).otherwise(0)
-        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        both = both.withColumn("_cut", cut).withColumn("_comp", F.sum("_cut").over(running)).drop("_cut")
-        b = [*b, "_comp"]
-
-    def run(binned: pd.DataFrame) -> pd.DataFrame:
-        if binned.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in PAIRS_SCHEMA.fields})
-        # Sort once: by block, then controls before treated, then the treated order.
-        binned = binned.assign(_g=binned.groupby(b, dropna=False, sort=False).ngroup())
-        binned = binned.sort_values(["_g", "_side", *ROW_KEY], na_position="first", kind="mergesort").reset_index(drop=True)
-        g = binned["_g"].to_numpy()
-        side = binned["_side"].to_numpy()
-        score = binned["score"].to_numpy(dtype=np.float64)
-        uid = binned["user_id"].to_numpy(dtype=np.int64)
-        starts = np.flatnonzero(np.r_[True, g[1:] != g[:-1]])
-        ends = np.r_[starts[1:], len(g)]
-        t_idx: list[np.ndarray] = []
-        c_idx: list[np.ndarray] = []
-        for lo, hi in zip(starts.tolist(), ends.tolist()):
-            # Within a block, controls (side 0) come first.
-            mid = lo + int(np.searchsorted(side[lo:hi], 1))
-            if mid == lo or mid == hi:
-                continue
-            ti, ci = caliper_greedy(score[mid:hi], score[lo:mid], uid[lo:mid], caliper)
-            if len(ti):
-                t_idx.append(ti + mid)
-                c_idx.append(ci + lo)
-        if not t_idx:
-            return pd.DataFrame({f.name: pd.Series(dtype="object") for f in PAIRS_SCHEMA.fields})
-        ti = np.concatenate(t_idx)
-        ci = np.concatenate(c_idx)
-        tp = binned.iloc[ti].reset_index(drop=True)
-        return pd.DataFrame(
-            {
-                "treated_user_id": tp["user_id"].astype("int64"),
-                "channel": tp["channel"],
-                "audience_type": tp["audience_type"],
-                "country": tp["country"],
-                "control_user_id": uid[ci],
-                "treated_ps": score[ti],
-                "control_ps": score[ci],
-                "ps_distance": np.abs(score[ti] - score[ci]),
-            }
-        )
-
-    # Many small blocks share one Python call: blocks are hashed into a
-    # bounded number of bins and matched one by one inside the call. A block
-    # is never split across bins, so every block is still matched whole.
-    bins = max(1, int(both.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    binned = both.withColumn("_bin", F.pmod(F.xxhash64(*b), F.lit(bins)))
-    return binned.groupBy("_bin").applyInPandas(run, PAIRS_SCHEMA)
 
 
 def _arms(scored: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -185,7 +116,7 @@ def stratified_match(
     study: Study = DEFAULT,
     min_per_arm: int | None = None,
     shards: int | None = None,
-    split_gaps: bool = True,
+    slab_rows: int = SLAB_ROWS,
 ) -> DataFrame:
     """Greedy caliper matching inside each segment.
 
@@ -194,8 +125,8 @@ def stratified_match(
     other segments. Segments with fewer than `min_per_arm` rows in either arm
     are skipped. With `shards=k` each segment is further split by
     pmod(user_id, k) on both sides (eligibility is still judged on the whole
-    segment), which bounds block size for very large segments; the result then
-    carries a `shard` column.
+    segment), so pairs stay within a shard; the result then carries a `shard`
+    column.
     """
     treated, controls = _arms(scored)
     seg = eligible_segments(scored, study, min_per_arm).where("eligible").select(*SEG)
@@ -213,13 +144,13 @@ def stratified_match(
         t = t.withColumn("_shard", F.pmod(F.col("user_id"), F.lit(shards)).cast("int"))
         c = c.withColumn("_shard", F.pmod(F.col("control_user_id"), F.lit(shards)).cast("int"))
         blocks = [*blocks, "_shard"]
-    pairs = _match_blocks(t, c, blocks, study.caliper, split_gaps)
+    pairs = _match_blocks(t, c, blocks, study.caliper, slab_rows)
     if shards:
         pairs = pairs.withColumn("shard", F.pmod(F.col("treated_user_id"), F.lit(shards)).cast("int"))
     return pairs
 
 
-def exclusive_match(scored: DataFrame, study: Study = DEFAULT, min_per_arm: int | None = None, split_gaps: bool = True) -> DataFrame:
+def exclusive_match(scored: DataFrame, study: Study = DEFAULT, min_per_arm: int | None = None, slab_rows: int = SLAB_ROWS) -> DataFrame:
     """Greedy caliper matching per country; every control is used at most once overall.
 
     All treated rows of a country, whatever their segment, compete for that
@@ -236,19 +167,15 @@ def exclusive_match(scored: DataFrame, study: Study = DEFAULT, min_per_arm: int
     c = controls.join(ok_country, F.col("control_country") == F.col("_ok_country"), "left_semi").select(
         "control_user_id", "score", F.col("control_country").alias("_blk_country")
     )
-    return _match_blocks(t, c, ["_blk_country"], study.caliper, split_gaps)
-
+    return _match_blocks(t, c, ["_blk_country"], study.caliper, slab_rows)
 
-def caliper_match(scored: DataFrame, study: Study = DEFAULT, split_gaps: bool = True) -> DataFrame:
-    """Greedy caliper matching of all treated rows against all controls as one block.
 
-    Without strata the definition is one sequential pass; splitting at score
-    gaps wider than the caliper is the only exact way to run it in parallel.
-    """
+def caliper_match(scored: DataFrame, study: Study = DEFAULT, slab_rows: int = SLAB_ROWS) -> DataFrame:
+    """Greedy caliper matching of all treated rows against all controls as one block."""
     treated, controls = _arms(scored)
     t = treated.withColumn("_blk", F.lit(0))
     c = controls.select("control_user_id", "score").withColumn("_blk", F.lit(0))
-    return _match_blocks(t, c, ["_blk"], study.caliper, split_gaps)
+    return _match_blocks(t, c, ["_blk"], study.caliper, slab_rows)
 
 
 # Sampling and the demo matcher ---------------------------------------------------------
