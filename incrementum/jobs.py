@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from incrementum.config import DEFAULT, Study
 from incrementum.plans import (
+    anchored,
     attribution,
     budget,
     cohorts,
@@ -58,6 +59,11 @@ def any_touch_totals_dedup(spark: SparkSession, root: str, study: Study = DEFAUL
     return attribution.any_touch_totals(_t(spark, root, "impressions"), _t(spark, root, "conversions"), study, dedupe=True)
 
 
+def any_touch_by_segment(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Any-touch totals per segment and conversion month, beside the last-touch credit."""
+    return attribution.any_touch_by_segment(_t(spark, root, "impressions"), _t(spark, root, "conversions"), study)
+
+
 def last_touch_attribution(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
     return attribution.last_touch_attribution(_t(spark, root, "impressions"), _t(spark, root, "conversions"), study)
 
@@ -102,20 +108,23 @@ def cohort_summary(spark: SparkSession, root: str, study: Study = DEFAULT) -> Da
     return cohorts.cohort_summary(_psm(spark, root, study))
 
 
-def post_exposure_outcome(spark: SparkSession, root: str, study: Study = DEFAULT, days: int = 7) -> DataFrame:
-    # Both inputs are read by several branches of the plan, so they are stored once.
+def _anchored(spark: SparkSession, root: str, study: Study) -> DataFrame:
+    """Anchors of all modelling rows, from tables that are stored once."""
     treated = matching.materialize(treated_users(spark, root, study))
-    psm = matching.materialize(
-        cohorts.psm_dataset(
-            _t(spark, root, "impressions"),
-            _t(spark, root, "conversions"),
-            _t(spark, root, "site_sessions"),
-            _t(spark, root, "user_features"),
-            study,
-            treated=treated,
-        )
-    )
-    return cohorts.post_exposure_outcome(psm, treated, _t(spark, root, "conversions"), study, days)
+    logs = (_t(spark, root, n) for n in ("impressions", "conversions", "site_sessions", "user_features"))
+    psm = matching.materialize(cohorts.psm_dataset(*logs, study, treated=treated))
+    return matching.materialize(anchored.anchors(psm, treated))
+
+
+def post_exposure_outcome(spark: SparkSession, root: str, study: Study = DEFAULT, days: int = 7) -> DataFrame:
+    """Purchases within `days` after first exposure, per modelling row."""
+    return anchored.purchases_around(_anchored(spark, root, study), _t(spark, root, "conversions"), study, days).drop("converted_before")
+
+
+def pre_exposure_covariates(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Behavioural covariates as they stood before first exposure, per modelling row."""
+    logs = (_t(spark, root, n) for n in ("conversions", "site_sessions", "user_features"))
+    return anchored.pre_exposure_covariates(_anchored(spark, root, study), *logs)
 
 
 # Exploration ----------------------------------------------------------------------
@@ -280,6 +289,13 @@ def audience_lift(spark: SparkSession, root: str, study: Study = DEFAULT) -> Dat
     return lift.audience_lift(_Matched(spark, root, study).mp)
 
 
+def post_exposure_lift(spark: SparkSession, root: str, study: Study = DEFAULT, days: int = 7) -> DataFrame:
+    """Lift on purchases after first exposure, with a placebo test on purchases before it."""
+    m = _Matched(spark, root, study)
+    outcomes = anchored.purchases_around(anchored.anchors(m.psm, m.treated), _t(spark, root, "conversions"), study, days)
+    return anchored.post_exposure_lift(m.mp, matching.materialize(outcomes))
+
+
 # Diagnostics ---------------------------------------------------------------------------
 
 
@@ -373,6 +389,12 @@ def budget_shift(spark: SparkSession, root: str, study: Study = DEFAULT) -> Data
     return budget.budget_shift(lift.segment_lift(m.mp, study), lift.segment_spend(m.psm), study)
 
 
+def optimal_budget_split(spark: SparkSession, root: str, study: Study = DEFAULT, shift: float = 0.4) -> DataFrame:
+    """The best split of today's spend over segments within a moderate shift."""
+    m = _Matched(spark, root, study)
+    return budget.optimal_budget_split(lift.segment_lift(m.mp, study), lift.segment_spend(m.psm), study, shift)
+
+
 # Planning and validation -------------------------------------------------------------------
 
 

@@ -182,6 +182,31 @@ def budget_shift(seg_lift: DataFrame, seg_spend: DataFrame, study: Study = DEFAU
     return _respond(shifted, study)
 
 
+def optimal_budget_split(seg_lift: DataFrame, seg_spend: DataFrame, study: Study = DEFAULT, shift: float = 0.4) -> DataFrame:
+    """The split of today's spend over segments that yields the most incremental conversions.
+
+    Each segment may lose or gain up to the share `shift` of its spend, within which its conversions are taken to
+    follow its spend in proportion; the total stays the same. So every segment first gives up its share, and the pool
+    goes to those with the most conversions per euro until each is full, ties in segment order. Segments without
+    positive spend keep what they have. The windows run over one row per segment.
+    """
+    if not 0 <= shift <= 1:
+        raise ValueError("a segment can shift between 0 and all of its spend")
+    segments = segment_table(seg_lift, seg_spend)
+    takes_part = F.coalesce(F.col("current_spend") > 0, F.lit(False))
+    room = F.when(takes_part, F.col("current_spend") * F.lit(shift)).otherwise(0.0)
+    ranked = Window.partitionBy().orderBy(F.desc_nulls_last("_yield"), *SEG)
+    filled = F.coalesce(F.sum(2 * F.col("_room")).over(ranked.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    split = (
+        segments.withColumn("_room", room)
+        .withColumn("_yield", F.when(takes_part, ratio("current_inc_conv", "current_spend")))
+        .withColumn("_left", F.sum("_room").over(Window.partitionBy()) - filled)
+        .withColumn("_taken", F.greatest(F.lit(0.0), F.least(F.col("_left"), 2 * F.col("_room"))))
+        .withColumn("optimised_spend", F.when(takes_part, F.col("current_spend") + (F.col("_taken") - F.col("_room"))).otherwise(F.col("current_spend")))
+    )
+    return _respond(split.withColumn("scenario_id", F.lit("optimal")), study.with_(scale_cap=1 + shift)).drop("scenario_id")
+
+
 # Reference SQL -----------------------------------------------------------------
 # Plain SQL over tables named like the inputs; the tests run it on DuckDB and
 # compare rows with the jobs above.

@@ -10,6 +10,7 @@ collapses a heavy user's rows before they cross the network.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +50,12 @@ def window_conversions(
     return df.select(*cols).dropDuplicates(["conversion_id"])
 
 
-def all_conversions(conversions: DataFrame, columns: Sequence[str] = ("user_id", "conversion_ts", "revenue_eur")) -> DataFrame:
-    """Every conversion with a user, in or out of the window, once per id."""
+def all_conversions(
+    conversions: DataFrame, start: datetime, end: datetime, columns: Sequence[str] = ("user_id", "conversion_ts", "revenue_eur")
+) -> DataFrame:
+    """Conversions with a user between two inclusive instants, which may reach beyond the window, once per id."""
     cols = ["conversion_id", *[c for c in columns if c != "conversion_id"]]
-    return conversions.where(F.col("user_id").isNotNull()).select(*cols).dropDuplicates(["conversion_id"])
+    return conversions.where(F.col("user_id").isNotNull() & in_window("conversion_ts", start, end)).select(*cols).dropDuplicates(["conversion_id"])
 
 
 def converters(conversions: DataFrame, study: Study = DEFAULT) -> DataFrame:

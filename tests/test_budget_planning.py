@@ -111,3 +111,33 @@ def test_shift_moves_nothing_without_prospecting_spend(spark):
     lift, spend = _lift_spend(spark, [("meta", "retargeting_hot", "FR", 100, 0.1, 300.0), ("meta", "prospecting_broad", "FR", 80, 0.05, None)])
     shift = {r.audience_type: r.optimised_spend for r in budget.budget_shift(lift, spend).collect()}
     assert shift["retargeting_hot"] == 300.0
+
+
+def test_optimal_budget_split_equals_best_corner(spark):
+    """The best split has all segments but one at an end of their range; all such splits are tried."""
+    import itertools
+
+    from incrementum.plans.budget import optimal_budget_split
+
+    now = [("meta", "a", "FR", 100.0, 10.0), ("meta", "b", "FR", 300.0, 6.0), ("tiktok", "a", "FR", 50.0, 5.0), ("tiktok", "b", "GB", 80.0, -2.0)]
+    idle = [("youtube", "a", "FR", None, 3.0), ("youtube", "b", "FR", 0.0, 1.0)]
+    key = "channel string, audience_type string, country string"
+    lifts = spark.createDataFrame([(*s[:3], s[4] / 4, 4) for s in now + idle], f"{key}, incremental_cvr double, matched_pairs long")
+    spend = spark.createDataFrame([s[:4] for s in now + idle], f"{key}, total_spend_eur double")
+    got = {tuple(r)[:3]: r for r in optimal_budget_split(lifts, spend, shift=0.4).collect()}
+    total = sum(s[3] for s in now)
+    best = 0.0
+    for free in range(len(now)):
+        for ends in itertools.product((0.6, 1.4), repeat=len(now) - 1):
+            split = [s[3] * e for s, e in zip(now[:free] + now[free + 1 :], ends)]
+            split.insert(free, total - sum(split))
+            if 0.6 * now[free][3] <= split[free] + 1e-9 and split[free] <= 1.4 * now[free][3] + 1e-9:
+                best = max(best, sum(s[4] * x / s[3] for s, x in zip(now, split)))
+    assert abs(sum(got[s[:3]]["optimised_spend"] for s in now) - total) < 1e-9
+    assert abs(sum(got[s[:3]]["optimised_inc_conv"] for s in now) - best) < 1e-9
+    # Equal yields: the earlier segment is filled first.
+    assert abs(got["meta", "a", "FR"]["optimised_spend"] - 140) < 1e-9
+    assert got["tiktok", "b", "GB"]["optimised_inc_cpa"] is None
+    for s in idle:
+        r = got[s[:3]]
+        assert (r["optimised_spend"], r["optimised_inc_conv"]) == (s[3], s[4])
