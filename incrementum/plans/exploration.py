@@ -113,7 +113,7 @@ def frequency_cap_waste(impressions: DataFrame, study: Study = DEFAULT, cap: int
     `flag_beyond_rank`), so a heavy user does not create one oversized task.
     """
     k = study.frequency_cap if cap is None else cap
-    imp = window_impressions(impressions, study, require_user=True).where(is_retargeting("audience_type"))
+    imp = window_impressions(impressions.where(is_retargeting("audience_type")), study, require_user=True)
     imp = imp.withColumn("month", month_start("impression_ts"))
     flagged = flag_beyond_rank(imp, ["user_id", "month"], "impression_ts", "impression_id", k)
     return (

@@ -10,19 +10,24 @@ matching kernel; everything else is DataFrame plans.
 
 `monthly_refresh` runs that measurement for one calendar month and replaces
 that month in four reporting tables (incremental CPA by channel, lift by
-audience, the frequency curve and the budget view) with dynamic partition
-overwrite, so rerunning a month - for instance after late conversions landed -
-rewrites only that month's partitions and gives the same tables.
+audience, the frequency curve and the budget view). One commit record names
+the run that each month is read from, so the four tables change together, and a
+rerun - for instance after late conversions landed - leaves no earlier rows,
+even where it has none itself. `reporting_table` reads them.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
+from calendar import monthrange
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incrementum.config import DEFAULT, Study
 from incrementum.plans import attribution, budget, cohorts, diagnostics, lift, matching, planning, propensity
@@ -108,13 +113,15 @@ def run_measurement(
     out_root: str,
     study: Study = DEFAULT,
     score: str = "propensity",
+    plan_share: float = 1.0,
 ) -> dict[str, DataFrame]:
     """Run the whole measurement into a new folder `out_root`; returns the stored tables by name.
 
     `score="propensity"` matches on the fitted propensity logit, the method's
     own path; `score="fixed"` matches on the deterministic stand-in score, for
-    runs that must be compared without solver noise. Budget plan rows that are
-    unusable go to `<out_root>/rejected_budget_plans`.
+    runs that must be compared without solver noise. Budgets are planned per
+    quarter; `plan_share` is the part of a quarter that the window covers.
+    Budget plan rows that are unusable go to `<out_root>/rejected_budget_plans`.
     """
     if score not in ("propensity", "fixed"):
         raise ValueError(f"unknown score {score}")
@@ -147,7 +154,7 @@ def run_measurement(
 
     plans, rejected = budget.load_budget_plans(budget_plans)
     rejected.write.mode("errorifexists").parquet(p("rejected_budget_plans"))
-    plans = _store(plans, p("budget_plans"))
+    plans = _store(plans.withColumn("new_spend_eur", F.col("new_spend_eur") * F.lit(plan_share)), p("budget_plans"))
     projection = keep("budget_projection", budget.project_budget(spark, seg_lift, spend, plans, study, "whole"))
     keep("budget_summary", budget.budget_summary(projection, study))
     reported = attribution.any_touch_totals(impressions, conversions, study)
@@ -179,6 +186,17 @@ def month_window(month: str, study: Study = DEFAULT) -> Study:
     return study.with_(window_start=start, window_end=nxt - timedelta(microseconds=1))
 
 
+def quarter_share(month: str) -> float:
+    """The part of its quarter's days that the month 'YYYY-MM' has."""
+    year, number = map(int, month.split("-"))
+    first = (number - 1) // 3 * 3 + 1
+    days = {m: monthrange(year, m)[1] for m in range(first, first + 3)}
+    return days[number] / sum(days.values())
+
+
+COMMITS = "month date, run string, committed_at timestamp, schemas map<string,string>"
+
+
 def monthly_refresh(
     spark: SparkSession,
     impressions: DataFrame,
@@ -194,41 +212,44 @@ def monthly_refresh(
 ) -> DataFrame:
     """Measure one month and replace that month in the four reporting tables under `target_root`.
 
-    The run's own tables go to a new folder under `run_root`. Each reporting
-    table is partitioned by `month` (the month's first day) and written with
-    dynamic partition overwrite, so other months stay as they are and a rerun
-    replaces only this one. A reporting table with no rows for the month
-    writes nothing, so an earlier run's rows for that month stay. Returns the
-    rows now stored for the month, per reporting table.
+    The run's own tables go to a new folder under `run_root`. Its reporting
+    rows are written beside those of earlier runs, and count once the commit
+    record is written, all four tables at once; a run that fails before leaves
+    the month as it was. The month's share of the quarterly budget plans is set
+    against its spend. Returns the rows now stored for the month, per table.
     """
     month_study = month_window(month, study)
-    run = f"{run_root.rstrip('/')}/run-{month}-{uuid.uuid4().hex[:12]}"
-    tables = run_measurement(spark, impressions, conversions, site_sessions, user_features, budget_plans, run, month_study, score)
-    month_value = F.lit(month_study.window_start.date()).cast("date")
+    run = f"{month}-{uuid.uuid4().hex[:12]}"
+    tables = run_measurement(
+        spark, impressions, conversions, site_sessions, user_features, budget_plans,
+        f"{run_root.rstrip('/')}/run-{run}", month_study, score, quarter_share(month),
+    )
+    root, day = target_root.rstrip("/"), month_study.window_start.date()
     schemas = {}
     for name, source in REFRESH_OUTPUTS.items():
-        table = tables[source].withColumn("month", month_value)
-        schemas[name] = table.schema
-        (
-            table.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(f"{target_root.rstrip('/')}/{name}")
-        )
-    return refreshed_month(spark, target_root, month, schemas)
+        schemas[name] = tables[source].schema.json()
+        tables[source].write.mode("errorifexists").parquet(f"{root}/{name}/run={run}")
+    commit = spark.createDataFrame([(day, run, datetime.now(timezone.utc), schemas)], COMMITS)
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+    return refreshed_month(spark, root, month)
+
 
+def reporting_table(spark: SparkSession, target_root: str, name: str) -> DataFrame:
+    """A monthly reporting table: the rows of each month's latest committed run, with their month."""
+    root = target_root.rstrip("/")
+    commits = spark.read.schema(COMMITS).parquet(f"{root}/commits")
+    latest = commits.groupBy("month").agg(F.max_by(F.struct("run", "schemas"), F.struct("committed_at", "run")).alias("_l")).select("month", "_l.*")
+    schema = T.StructType.fromJson(json.loads(latest.select(F.col("schemas")[name]).first()[0]))
+    rows = spark.read.schema(schema.add("run", "string")).parquet(f"{root}/{name}")
+    return rows.join(latest.select("run", "month"), "run").drop("run")
 
-def refreshed_month(spark: SparkSession, target_root: str, month: str, schemas: dict) -> DataFrame:
-    """Row counts of one month in each reporting table (name -> schema), read back from storage."""
+
+def refreshed_month(spark: SparkSession, target_root: str, month: str) -> DataFrame:
+    """Row counts of one month in each reporting table, read back from storage."""
     day = datetime.strptime(month, "%Y-%m").date()
     parts = [
-        spark.read.schema(schemas[name]).parquet(f"{target_root.rstrip('/')}/{name}")
-        .where(F.col("month") == F.lit(day))
-        .agg(F.count("*").alias("rows"))
+        reporting_table(spark, target_root, name).where(F.col("month") == F.lit(day)).agg(F.count("*").alias("rows"))
         .select(F.lit(name).alias("output"), F.lit(day).alias("month"), "rows")
-        for name in schemas
+        for name in REFRESH_OUTPUTS
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)

@@ -113,26 +113,41 @@ def test_month_window_covers_the_whole_month():
     assert month_window("2025-12").window_end.isoformat() == "2025-12-31T23:59:59.999999+00:00"
 
 
+def test_quarter_share():
+    assert pipeline.quarter_share("2025-08") == 31 / 92
+    assert sum(pipeline.quarter_share(f"2024-{m:02d}") for m in (1, 2, 3)) == 1
+
+
 def test_monthly_refresh_replaces_only_its_month(spark, sf001, tmp_path):
     from pyspark.sql import functions as F
 
     target, runs = str(tmp_path / "reporting"), str(tmp_path / "runs")
+    inputs = [*_inputs(spark, sf001)]
 
-    def refresh(month):
-        return pipeline.monthly_refresh(spark, *_inputs(spark, sf001), month, target, runs, score="fixed").collect()
+    def refresh(month, inputs=inputs):
+        return pipeline.monthly_refresh(spark, *inputs, month, target, runs, score="fixed").collect()
 
     def month_rows(name, day):
-        t = spark.read.parquet(f"{target}/{name}").where(F.col("month") == F.lit(day).cast("date")).drop("month")
+        t = pipeline.reporting_table(spark, target, name).where(F.col("month") == F.lit(day).cast("date")).drop("month")
         return _rows(t, sorted(t.columns))
 
     first = refresh("2025-08")
     aug = {n: month_rows(n, "2025-08-01") for n in REFRESH_OUTPUTS}
+    # Plans for half of what the month's share of a quarter would cost at today's rate show a cut.
+    spend = {r["audience_type"]: r["s"] for r in pipeline.reporting_table(spark, target, "budget_view").where("scenario_id IS NOT NULL").groupBy("audience_type").agg(F.min("current_spend").alias("s")).collect()}
+    halved = spark.createDataFrame([("half", a, s * 92 / 31 / 2, None) for a, s in spend.items()], inputs[4].schema)
     refresh("2025-09")
-    again = refresh("2025-08")
-    assert first == again
+    refresh("2025-08", [*inputs[:4], halved])
+    view = pipeline.reporting_table(spark, target, "budget_view").where("month = '2025-08-01'").collect()
+    assert view and all(r["optimised_spend"] <= r["current_spend"] / 2 + 1e-6 for r in view)
+    # Without delivery, the month is empty in all four tables and the other one stays.
+    none = refresh("2025-08", [inputs[0].where("false"), *inputs[1:]])
+    assert {r["rows"] for r in none} == {0}
+    assert month_rows("channel_incremental_cpa", "2025-09-01")
+    assert refresh("2025-08") == first
     for n in REFRESH_OUTPUTS:
         assert month_rows(n, "2025-08-01") == aug[n]
-        months = {r["month"].isoformat() for r in spark.read.parquet(f"{target}/{n}").select("month").distinct().collect()}
+        months = {r["month"].isoformat() for r in pipeline.reporting_table(spark, target, n).select("month").distinct().collect()}
         assert months == {"2025-08-01", "2025-09-01"}
     # The August channel CPA is the single job run on August alone.
     single = jobs.channel_incremental_cpa(spark, sf001, study=month_window("2025-08"))
