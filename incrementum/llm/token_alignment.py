@@ -7,10 +7,11 @@ distinct chunk of a run of texts is tokenized and aligned once, and a text is pu
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,13 @@ from incrementum.llm.arrays import blocks, text_bytes
 from incrementum.llm.storage import stored
 
 MARK = "▁"
-TABLE_CHUNKS = 400_000
+TABLE_CHUNKS = 250_000
+BLOCK = 2 << 20
 KNOWN_PAIRS = 1 << 22
 
+# How a byte-level BPE splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 # First bytes of characters of which none is white space: a space before one of them begins a chunk.
 STARTS_WORD = np.zeros(256, dtype=bool)
 STARTS_WORD[0x21:0x7F] = True
@@ -73,22 +78,30 @@ def aligned_links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, n
     return np.repeat(np.array(first, np.int64), length) + ahead, np.repeat(np.array(second, np.int64), length) + ahead, np.repeat(np.array(closes, bool), length)
 
 
+def bpe_ranks(bpe: str) -> dict[bytes, int]:
+    """The tokens of a byte-level BPE file as bytes, with their ids, which are also the order of its merges."""
+    model = json.loads(bpe)["model"]
+    # Printable bytes stand for themselves, the others for the characters from U+0100 on, in order.
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    value = {chr(b): b for b in shown} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
+    merged = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
+    ids = [model["vocab"][m.replace(" ", "")] for m in merged]
+    if ids != [*range(256, 256 + len(ids))]:
+        raise ValueError("token ids must follow the order of the merges")
+    return {bytes(value[c] for c in token): i for token, i in model["vocab"].items() if i < 256 + len(ids)}
+
+
 class Tokenizers:
     """Both tokenizers with the byte length of every token."""
 
     def __init__(self, bpe: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        from tokenizers import Tokenizer
-
-        self.a = Tokenizer.from_str(bpe)
-        self.a.encode_special_tokens = True
+        ranks = bpe_ranks(bpe)
+        self.a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=model)
-        # Byte-level tokens are written with one character per byte.
-        tokens = sorted(self.a.get_vocab(with_added_tokens=True).items(), key=lambda t: t[1])
-        self.size_a = np.zeros(tokens[-1][1] + 1, dtype=np.int64)
-        self.size_a[[i for _, i in tokens]] = [len(t) for t, _ in tokens]
+        self.size_a = np.array([len(t) for t, _ in sorted(ranks.items(), key=lambda t: t[1])])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if crossing := [p for p in pieces if re.search(f"[^{MARK}]{MARK}", p)]:
             raise ValueError(f"pieces cross white-space markers, for example {crossing[0]!r}")
@@ -97,10 +110,10 @@ class Tokenizers:
     def align(self, chunks: pa.Array) -> tuple:
         """Ids of both tokenizers over all chunks, token counts per chunk, and the links between them."""
         texts = chunks.to_pylist()
-        ids = [e.ids for e in self.a.encode_batch(texts, add_special_tokens=False)]
+        ids = [*map(self.a.encode_ordinary, texts)]
         pieces = self.b.encode([t[1:] for t in texts], num_threads=1)
         n_a, n_b = np.array([*map(len, ids)]), np.array([*map(len, pieces)])
-        a, b = np.concatenate([*map(np.array, ids)]).astype(np.int64), np.concatenate([*map(np.array, pieces)]).astype(np.int64)
+        a, b = (np.fromiter(chain.from_iterable(i), np.int64) for i in (ids, pieces))
         ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         ends = np.cumsum(pc.binary_length(chunks).to_numpy())
         if not (np.array_equal(ends_a[np.cumsum(n_a) - 1], ends) and np.array_equal(ends_b[np.cumsum(n_b) - 1], ends)):
@@ -140,7 +153,7 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches, 0, 16 << 20):
+    for batch in blocks(batches, 0, BLOCK):
         chunks, codes, _ = chunk_codes(batch.column(0))
         yield pa.RecordBatch.from_arrays([chunks, pa.array(np.bincount(codes, minlength=len(chunks)))], ["chunk", "n"])
 
@@ -210,7 +223,7 @@ class ChunkTable:
 def _alignment(files: Broadcast, pairs: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(_tokenizers(*files.value), pairs.value)
-        for batch in blocks(batches, 1):
+        for batch in blocks(batches, 1, BLOCK):
             chunks, codes, bounds = chunk_codes(batch.column(1))
             rows = table.rows(chunks)[codes] if len(codes) else codes
             sums = np.concatenate((np.zeros((1, 6), np.int64), np.cumsum(table.counts[rows], axis=0)))
