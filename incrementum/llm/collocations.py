@@ -4,9 +4,9 @@ Every word starts one window of up to four words of its piece of text. Only thes
 where the piece ends; a ROLLUP sums them into the counts of all their beginnings, which are all phrases of one to four
 words.
 
-A phrase that occurs often enough has no rare word and no rare word pair, and neither have its parts. Two bitmaps of
-fixed size, filled from counts of all words and of all pairs, tell which words and pairs are surely rare; windows end
-before those. The bitmaps only spare work: counts and results are exact whatever they let through.
+A phrase that occurs often enough contains no rarer phrase. Bitmaps of fixed size, filled from counts of all words, then
+pairs, then triples, tell which of them are surely rare; windows end before those. The bitmaps only spare work: counts
+and results are exact whatever they let through.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +25,6 @@ from incrementum.llm.arrays import BYTE_VALUE, FOLD, blocks, mix, text_bytes, wo
 from incrementum.llm.storage import stored
 
 BITMAP_BITS = 27
-COUNT_BYTES = 16 << 20
 WORDS = ("w1", "w2", "w3", "w4")
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -59,18 +59,24 @@ class Words:
         self.lang = lang.indices.to_numpy().astype(np.int64)[of_text]
         at, ends_at = text_bytes(self.lang_form)
         self.lang_hash = word_hashes(at, ends_at[:-1], ends_at[1:], BYTE_VALUE)
-        piece = np.cumsum(ENDS_PIECE[flat])[starts]
+        piece = np.cumsum(ENDS_PIECE[flat], dtype=np.int32)[starts]
         self.runs_on = np.zeros(len(starts), dtype=bool)
         self.runs_on[:-1] = (piece[1:] == piece[:-1]) & (of_text[1:] == of_text[:-1])
 
-    def word_bucket(self) -> np.ndarray:
-        """The bitmap place of every word in its language."""
-        return _bucket(mix(self.hash[self.code] ^ self.lang_hash[self.lang]))
+    def frequent_runs(self, maps: list[np.ndarray], size: int) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
+        """For 1 to `size` words: where runs begin that may be frequent by the maps, and the bitmap places of all runs.
 
-    def pair_bucket(self, at: np.ndarray) -> np.ndarray:
-        """The bitmap places of the pairs that start at words `at`."""
-        left = self.hash[self.code[at]] ^ self.lang_hash[self.lang[at]]
-        return _bucket(mix(mix(left) * FOLD + self.hash[self.code[at + 1]]))
+        A run is ruled out with any run inside it, and by the map of its own size if there is one.
+        """
+        runs, start = self.hash[self.code] ^ self.lang_hash[self.lang], np.ones(len(self.code), dtype=bool)
+        for k in range(size):
+            if k:
+                runs = mix(runs[:-1] * FOLD + self.hash[self.code[k:]])
+                start = start[:-1] & start[1:] & self.runs_on[: len(runs)]
+            bucket = _bucket(mix(runs))
+            if k < len(maps):
+                start = start & _marked(maps[k], bucket)
+            yield start, bucket
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
@@ -81,29 +87,22 @@ def _marked(bitmap: np.ndarray, bucket: np.ndarray) -> np.ndarray:
     return (bitmap[bucket >> 6] >> (bucket & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _frequent_pairs(words: Words, word_map: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words may be frequent, and where two such words of a piece follow each other."""
-    word = _marked(word_map, words.word_bucket())
-    return word, np.flatnonzero(word[:-1] & word[1:] & words.runs_on[:-1])
-
-
-def _bucket_counts(word_map) -> Callable:
-    """Counts per bitmap place: of words, or of word pairs where the words' bitmap is given."""
+def _bucket_counts(maps: list[Broadcast]) -> Callable:
+    """Counts per bitmap place of the runs one word longer than the last map's."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 1, COUNT_BYTES):
-            words = Words(batch)
-            bucket = words.word_bucket() if word_map is None else words.pair_bucket(_frequent_pairs(words, word_map.value)[1])
-            code, distinct = pd.factorize(bucket)
+        for batch in blocks(batches, 1):
+            *_, (start, bucket) = Words(batch).frequent_runs([m.value for m in maps], len(maps) + 1)
+            code, distinct = pd.factorize(bucket[start])
             n = np.bincount(code, minlength=len(distinct))
             yield pa.RecordBatch.from_arrays([pa.array(distinct.astype(np.int32)), pa.array(n)], ["bucket", "n"])
 
     return run
 
 
-def _bitmap(texts: DataFrame, least: int, word_map=None):
-    """A broadcast bitmap of the places counted `least` times or more: 2**BITMAP_BITS bits at any size of the corpus."""
-    counts = texts.mapInArrow(_bucket_counts(word_map), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+def _bitmap(texts: DataFrame, least: int, maps: list[Broadcast]) -> Broadcast:
+    """A bitmap of the places counted `least` times or more: 2**BITMAP_BITS bits at any size of the corpus."""
+    counts = texts.mapInArrow(_bucket_counts(maps), "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     cells = counts.where(F.col("n") >= least).groupBy(F.shiftright("bucket", 6).alias("cell"))
     found = cells.agg(F.bit_or(F.expr("shiftleft(1L, bucket & 63)")).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), dtype=np.uint64)
@@ -111,26 +110,20 @@ def _bitmap(texts: DataFrame, least: int, word_map=None):
     return texts.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _windows(word_map, pair_map) -> Callable:
+def _windows(maps: list[Broadcast]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 1, COUNT_BYTES):
+        for batch in blocks(batches, 1):
             words = Words(batch)
             if not len(words.code):
                 continue
-            word, pairs = _frequent_pairs(words, word_map.value)
-            pairs = pairs[_marked(pair_map.value, words.pair_bucket(pairs))]
-            goes_on = np.zeros(len(word) + 3, dtype=bool)
-            goes_on[pairs] = True
             # Code 0 pads a window; the form of code c is the one before it.
-            padded = np.concatenate((words.code + 1, np.zeros(3, dtype=np.int64)))
-            present, columns, size = word, [], len(words.form) + 1
-            key = words.lang
-            for k in range(len(WORDS)):
-                column = np.where(present, padded[k : k + len(word)], 0)
+            key, columns, size = words.lang, [], len(words.form) + 1
+            for k, (start, _) in enumerate(words.frequent_runs([m.value for m in maps], len(WORDS))):
+                column = np.zeros(len(words.code), dtype=np.int64)
+                column[: len(start)] = np.where(start, words.code[k:] + 1, 0)
                 key, distinct = pd.factorize(key * size + column)
                 columns = [c[distinct // size] for c in columns] if k else [distinct // size]
                 columns.append(distinct % size)
-                present = present & goes_on[k : k + len(word)]
             forms = pa.concat_arrays([pa.array([""]), words.form])
             n = np.bincount(key, minlength=len(columns[0]))
             yield pa.RecordBatch.from_arrays(
@@ -149,9 +142,12 @@ def phrase_counts(docs: DataFrame, least: int, lang: str = "lang", text: str = "
     counts as `und`, and null or empty texts have no words.
     """
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    word_map = _bitmap(texts, least)
-    pair_map = _bitmap(texts, least, word_map)
-    windows = texts.mapInArrow(_windows(word_map, pair_map), "lang string, w1 string, w2 string, w3 string, w4 string, n long")
+    maps: list[Broadcast] = []
+    for _ in WORDS[:-1]:
+        maps.append(_bitmap(texts, least, maps[:]))
+    windows = texts.mapInArrow(_windows(maps), "lang string, w1 string, w2 string, w3 string, w4 string, n long")
+    # Tasks share most windows, so these are summed before each becomes five prefixes.
+    windows = windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
     sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("f"), F.grouping_id().alias("_left_out"))
     sized = sums.where("lang IS NOT NULL").withColumn("size", sum(F.col(w).isNotNull().cast("int") for w in WORDS))
     padded = F.exists(F.array(*WORDS), lambda w: w == "")
