@@ -8,6 +8,9 @@ whose functions take DataFrames and a `Study` and can be composed freely.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +32,7 @@ from incrementum.plans import (
 )
 from incrementum.session import scratch_path, work_root
 from incrementum.sources import crm, ingest, user_csv
-from incrementum.sources.tables import read_source
+from incrementum.sources.tables import read_source, replace_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -351,6 +354,11 @@ def propensity_auc(spark: SparkSession, root: str, study: Study = DEFAULT) -> Da
     return propensity.propensity_auc(spark, scored)
 
 
+def propensity_model_comparison(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """The default feature sets compared by fit, matched pairs and balance."""
+    return propensity.compare_models(spark, matching.materialize(_psm(spark, root, study)), study)
+
+
 # Budget scenarios --------------------------------------------------------------------------
 
 
@@ -429,6 +437,26 @@ def holdout_validation(spark: SparkSession, root: str, study: Study = DEFAULT) -
     return validation.holdout_validation(assignment, m.treated, _t(spark, root, "conversions"), m.mp, study)
 
 
+def holdout_lift_by_quarter(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Holdout lift against matched lift for every quarter and market held out so far."""
+    past = [_t(spark, root, n) for n in ("holdout_users", "past_exposures", "past_pairs")]
+    orders = (_t(spark, root, n).select("user_id", "conversion_ts") for n in ("past_conversions", "conversions"))
+    return validation.holdout_history(*past, reduce(DataFrame.unionByName, orders), holdout_validation(spark, root, study), study)
+
+
+def monthly_scorecard(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Writes the reported and measured results per segment and month as the new current scorecard table."""
+    month, measured = study.window_start, []
+    while month <= study.window_end:
+        whole = pipeline.month_window(f"{month:%Y-%m}", study)
+        part = whole.with_(window_start=max(month, study.window_start), window_end=min(whole.window_end, study.window_end))
+        m = _Matched(spark, root, part)
+        measured.append(lift.incremental_cpa_extrapolated(m.mp, m.psm).withColumn("month", F.lit(whole.window_start.date())))
+        month = whole.window_end + timedelta(microseconds=1)
+    card = planning.monthly_scorecard(reported_performance(spark, root, study), reduce(DataFrame.unionByName, measured))
+    return spark.read.schema(card.schema).parquet(replace_table(card, f"{work_root(spark)}/warehouse", "monthly_scorecard"))
+
+
 # Sources and sinks ---------------------------------------------------------------------------
 
 

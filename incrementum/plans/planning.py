@@ -147,3 +147,17 @@ def lift_by_dimension(mp: DataFrame, treated: DataFrame, attributes: DataFrame,
         ratio("spend_eur", F.col("incremental_cvr") * F.col("matched_pairs")).alias("incremental_cpa"),
         ((F.col("lift_rate") - ref) * F.lit(100.0)).alias("lift_gap_pp"),
     )
+
+
+def monthly_scorecard(reported: DataFrame, measured: DataFrame) -> DataFrame:
+    """Platform-reported performance beside each month's measured effect, per segment and month.
+
+    `measured` holds the extrapolated incremental CPA of every month with that month as its window; a segment without
+    pairs in a month has none. `cpa_gap` is what a conversion that the ads caused costs beyond the reported CPA.
+    """
+    effect = measured.select(*SEG, "month", "matched_pairs", "est_incremental_conversions", "incremental_cpa")
+    return reported.join(effect, [*SEG, "month"], "left").select(
+        *SEG, "month", "total_spend_eur", "attributed_conversions", "reported_cpa",
+        "matched_pairs", "est_incremental_conversions", "incremental_cpa",
+        (F.col("incremental_cpa") - F.col("reported_cpa")).alias("cpa_gap"),
+    )

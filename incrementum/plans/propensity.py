@@ -10,6 +10,9 @@ only the coefficients reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -20,6 +23,7 @@ from pyspark.sql import types as T
 
 from incrementum.config import DEFAULT, Study
 from incrementum.functions import clipped_logit
+from incrementum.plans import diagnostics, matching
 from incrementum.plans.cohorts import PSM_DATASET_CTE
 from incrementum.plans.features import KEY, NUMERIC, ordinal_columns, standardised_design
 
@@ -61,17 +65,22 @@ def propensity_scores(psm: DataFrame, study: Study = DEFAULT) -> DataFrame:
 ORDINAL_MODEL_CODES = ("country_enc", "age_group_enc", "device_type_enc", "loyalty_tier_enc")
 
 
-def propensity_scores_ordinal(psm: DataFrame, study: Study = DEFAULT) -> DataFrame:
-    """The demo model: eight unscaled features, four of them ordinal codes; probabilities clipped."""
-    codes = ordinal_columns(psm)
-    j = psm.select(
+def ordinal_design(psm: DataFrame, codes: Sequence[str] = ORDINAL_MODEL_CODES) -> tuple[DataFrame, list[str]]:
+    """The demo model's unscaled features, the three counts, the email flag and ordinal codes, and their names."""
+    known = ordinal_columns(psm)
+    design = psm.select(
         *KEY,
         "treatment",
         *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in NUMERIC],
         F.coalesce(F.col("email_subscriber").cast("int"), F.lit(0)).cast("double").alias("email_subscriber"),
-        *[codes[c].cast("double").alias(c) for c in ORDINAL_MODEL_CODES],
+        *[known[c].cast("double").alias(c) for c in codes],
     )
-    scored = fit_scores(j, [*NUMERIC, "email_subscriber", *ORDINAL_MODEL_CODES], study)
+    return design, [*NUMERIC, "email_subscriber", *codes]
+
+
+def propensity_scores_ordinal(psm: DataFrame, study: Study = DEFAULT) -> DataFrame:
+    """The demo model: eight unscaled features, four of them ordinal codes; probabilities clipped."""
+    scored = fit_scores(*ordinal_design(psm), study)
     eps = study.prob_clip
     ps = F.least(F.greatest(F.col("_p"), F.lit(eps)), F.lit(1.0 - eps))
     return scored.select(
@@ -82,6 +91,35 @@ def propensity_scores_ordinal(psm: DataFrame, study: Study = DEFAULT) -> DataFra
     )
 
 
+FEATURE_SETS: dict[str, Callable[[DataFrame], tuple[DataFrame, list[str]]]] = {
+    "one_hot": standardised_design,
+    "ordinal": ordinal_design,
+    "ordinal_no_country": partial(ordinal_design, codes=ORDINAL_MODEL_CODES[1:]),
+}
+"""Named designs: each gives a modelling table's feature columns and their names."""
+
+
+def compare_models(
+    spark: SparkSession, psm: DataFrame, study: Study = DEFAULT, feature_sets: Mapping[str, Callable] = FEATURE_SETS
+) -> DataFrame:
+    """Fit, match and judge one propensity model per feature set, to choose the one to match on.
+
+    A good fit (auc, log_loss) is no aim in itself: what counts are many matched pairs whose covariates agree, so that
+    max_abs_smd, the worst balance after matching, is small.
+    """
+    rows = []
+    for name, design in feature_sets.items():
+        table, features = design(psm)
+        fitted = fit_scores(table, features, study).select(*KEY, F.col("treatment").cast("int").alias("treatment"), "_p", clipped_logit("_p", study.prob_clip).alias("score"))
+        fitted = matching.materialize(fitted)
+        given = F.when(F.col("treatment") == 1, F.col("_p")).otherwise(1 - F.col("_p"))
+        loss = fitted.agg(F.avg(-F.log(F.least(F.greatest(given, F.lit(study.prob_clip)), F.lit(1 - study.prob_clip))))).first()[0]
+        pairs = matching.materialize(matching.stratified_match(fitted.select(*KEY, "treatment", "score"), study))
+        worst = diagnostics.balance_report(psm, pairs, study).agg(F.max(F.abs("smd_after"))).first()[0]
+        rows.append((name, len(features), propensity_auc(spark, fitted, "_p").first()[0], loss, pairs.count(), worst))
+    return spark.createDataFrame(rows, "model string, n_features int, auc double, log_loss double, matched_pairs long, max_abs_smd double")
+
+
 def logit_scores(psm: DataFrame, p: Column, study: Study = DEFAULT) -> DataFrame:
     """Clipped log-odds of a probability column; NULL stays NULL."""
     return psm.select(*KEY, p.cast("double").alias("p"), clipped_logit(p.cast("double"), study.prob_clip).alias("logit_ps"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incrementum.config import DEFAULT, Study
-from incrementum.functions import md5_unsigned_prefix, ratio
+from incrementum.functions import md5_unsigned_prefix, ratio, utc_date
 from incrementum.plans.events import converters
 
 
@@ -60,6 +60,58 @@ def holdout_validation(
     )
 
 
+def quarter_of(ts: str) -> Column:
+    """The UTC calendar quarter of an instant, such as 2025Q2."""
+    day = utc_date(ts)
+    return F.concat(F.year(day).cast("string"), F.lit("Q"), F.quarter(day).cast("string"))
+
+
+def holdout_history(
+    holdout_users: DataFrame,
+    past_exposures: DataFrame,
+    past_pairs: DataFrame,
+    purchases: DataFrame,
+    current: DataFrame,
+    study: Study = DEFAULT,
+) -> DataFrame:
+    """Holdout against matched lift for every earlier quarter and market with a holdout, and the current one.
+
+    `purchases` has the user_id and conversion_ts of all orders; `current` is `holdout_validation`'s row. The lifts are
+    defined as there, over the users and pairs stored at the time. A growing gap between the two tells that the matched
+    estimate drifts; `gap_change_pp` is its change since the market's previous holdout.
+    """
+    key = ["quarter", "country"]
+    bought = purchases.where("user_id IS NOT NULL AND conversion_ts IS NOT NULL").select("user_id", quarter_of("conversion_ts").alias("quarter")).distinct()
+    bought = bought.withColumn("_bought", F.lit(1))
+    exposed = past_exposures.select("user_id", "quarter").distinct().withColumn("_exposed", F.lit(1))
+    users = holdout_users.where(F.col("is_holdout").isNotNull() & (F.col("quarter") < F.lit(study.holdout_quarter)))
+    users = users.select("user_id", *key, "is_holdout").distinct().join(bought, ["user_id", "quarter"], "left").join(exposed, ["user_id", "quarter"], "left")
+    buys, seen, held = F.coalesce("_bought", F.lit(0)), F.col("_exposed").isNotNull(), F.col("is_holdout")
+    rates = users.groupBy(*key).agg(
+        F.avg(F.when(held, buys)).alias("_holdout"),
+        F.avg(F.when(~held, buys)).alias("_assigned"),
+        F.avg(F.when(~held, seen.cast("int"))).alias("_share"),
+        F.avg(F.when(~held & seen, buys)).alias("_exposed"),
+    )
+    sides = past_pairs.select(*key, F.explode(F.array(
+        F.struct(F.col("treated_user_id").alias("user_id"), F.lit(1).alias("side")), F.struct(F.col("control_user_id").alias("user_id"), F.lit(-1).alias("side"))
+    )).alias("_s")).select(*key, "_s.*")
+    matched = sides.join(bought, ["user_id", "quarter"]).groupBy(*key).agg(
+        ratio(F.sum("side"), F.count_if(F.col("side") == 1)).alias("psm_lift")
+    )
+    lifts = rates.select(*key, ratio(ratio(F.col("_assigned") - F.col("_holdout"), "_share"), "_exposed").alias("holdout_lift")).join(matched, key, "left")
+    rows = lifts.select(*key, "holdout_lift", "psm_lift").unionByName(
+        current.select(F.lit(study.holdout_quarter).alias("quarter"), "country", "holdout_lift", "psm_lift")
+    )
+    gap = (F.col("holdout_lift") - F.col("psm_lift")) * F.lit(100.0)
+    earlier = F.lag("gap_pp").over(Window.partitionBy("country").orderBy("quarter"))
+    return rows.withColumn("gap_pp", gap).select(
+        *key, "holdout_lift", "psm_lift", "gap_pp",
+        F.coalesce(F.abs("gap_pp") > F.lit(study.drift_limit_pp), F.lit(False)).alias("retrain"),
+        (F.col("gap_pp") - earlier).alias("gap_change_pp"),
+    )
+
+
 # Reference SQL -----------------------------------------------------------------
 # Plain SQL over tables named like the inputs, default parameters; the tests
 # run it on DuckDB and compare rows with the jobs above.

@@ -68,12 +68,57 @@ BUDGET_PLANS = T.StructType(
     ]
 )
 
+HOLDOUT_USERS = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("quarter", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("is_holdout", T.BooleanType()),
+    ]
+)
+
+PAST_EXPOSURES = T.StructType(
+    [
+        T.StructField("user_id", T.LongType()),
+        T.StructField("quarter", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("audience_type", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("first_impression_ts", T.TimestampType()),
+        T.StructField("total_impressions", T.LongType()),
+    ]
+)
+
+PAST_PAIRS = T.StructType(
+    [
+        T.StructField("treated_user_id", T.LongType()),
+        T.StructField("control_user_id", T.LongType()),
+        T.StructField("quarter", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("audience_type", T.StringType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
+
+PAST_CONVERSIONS = T.StructType(
+    [
+        T.StructField("conversion_id", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("conversion_ts", T.TimestampType()),
+        T.StructField("revenue_eur", T.DoubleType()),
+    ]
+)
+
 TABLES = {
     "impressions": IMPRESSIONS,
     "conversions": CONVERSIONS,
     "site_sessions": SITE_SESSIONS,
     "user_features": USER_FEATURES,
     "budget_plans": BUDGET_PLANS,
+    "holdout_users": HOLDOUT_USERS,
+    "past_exposures": PAST_EXPOSURES,
+    "past_pairs": PAST_PAIRS,
+    "past_conversions": PAST_CONVERSIONS,
 }
 
 COVARIATES = (
