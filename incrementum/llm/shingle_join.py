@@ -199,8 +199,7 @@ def linked_classes(rows: DataFrame, meeting: DataFrame, width: int, percent: int
         # Unless few pairs are left, about LEADERS members of each shingle are compared with all others first.
         leads = left if every else left.where(F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(1 << 30)) * F.col("n") < LEADERS << 30)
         meet = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
-        if every:
-            meet &= F.col("x.class") < F.col("y.class")
+        meet &= (F.col("x.class") < F.col("y.class")) | F.lit(not every) & (F.col("x.n") > LEADERS)
         pairs = left.alias("x").join(leads.alias("y"), meet & may_link)
         pairs = pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")).distinct()
         pairs = stored(pairs.join(checked, ["a", "b"], "left_anti"), "pairs")
@@ -213,7 +212,9 @@ def linked_classes(rows: DataFrame, meeting: DataFrame, width: int, percent: int
         groups = stored(groups, "groups")
         if every:
             break
-        state = stored(meeting.join(groups, "class", "left").select("*", F.coalesce("component", "class").alias("label")).drop("component"), "state")
+        # All members of a shingle with few of them were leaders: their pairs are settled.
+        open_rows = state.join(apart.where(F.col("n") > LEADERS), "shingle", "left_semi").drop("label")
+        state = stored(open_rows.join(groups, "class", "left").select("*", F.coalesce("component", "class").alias("label")).drop("component"), "state")
     return groups
 
 
