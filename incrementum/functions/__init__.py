@@ -3,6 +3,7 @@
 from incrementum.functions.columns import (
     clipped_logit,
     erfc,
+    exact_amount,
     frequency_band,
     in_window,
     is_retargeting,
@@ -17,6 +18,7 @@ from incrementum.functions.columns import (
 __all__ = [
     "clipped_logit",
     "erfc",
+    "exact_amount",
     "frequency_band",
     "in_window",
     "is_retargeting",

@@ -106,3 +106,8 @@ def erfc(x: str | Column, terms: int = 120) -> Column:
 def md5_unsigned_prefix(text: Column, hex_digits: int = 8) -> Column:
     """The first hex digits of the lower-case MD5 of `text`, read as an unsigned integer."""
     return F.conv(F.substring(F.md5(text), 1, hex_digits), 16, 10).cast("long")
+
+
+def exact_amount(column: str) -> Column:
+    """An amount as a decimal, so that sums don't depend on the order of rows; NaN and infinity count as missing."""
+    return F.col(column).try_cast("decimal(28,18)")
