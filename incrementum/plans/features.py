@@ -1,77 +1,79 @@
 """Design matrices for the propensity models.
 
-Category levels are the only thing brought to the driver: one aggregate
-returns the distinct levels of each categorical column, and their number is
-checked against a bound before any column is built from them. Everything else
-is column expressions over the modelling table.
+Category levels are numbered in a table that rows are joined to, and never come to the driver, so a column may have any
+number of levels. The model reads them as sparse vectors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incrementum.config import SEGMENT
+from incrementum.operators.joins import join_small
 from incrementum.plans.cohorts import PSM_DATASET_CTE
+from incrementum.plans.matching import materialize
 
 KEY = ["user_id", *SEGMENT]
 NUMERIC = ("n_prior_purchases", "n_organic_sessions_30d", "days_since_last_visit")
 ONE_HOT = ("age_group", "device_type", "loyalty_tier", "category_affinity", "country")
 ORDINAL = ("country", "age_group", "device_type", "loyalty_tier", "category_affinity")
-MAX_LEVELS = 10_000
 
 
-class TooManyLevels(ValueError):
-    """A categorical column has more distinct values than a dummy encoding should carry."""
+def _filled(column: str, fill: str | None) -> Column:
+    return F.col(column) if fill is None else F.coalesce(F.col(column), F.lit(fill))
 
 
-def category_levels(df: DataFrame, columns: Sequence[str], fill: str | None = None, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Distinct values per column in ascending code-point order, NULL dropped (or filled with `fill`).
+def level_codes(df: DataFrame, columns: Sequence[str], fill: str | None = None) -> DataFrame:
+    """Every distinct value (column, level, code), numbered from 0 per column in ascending code-point order.
 
-    A first aggregate estimates each column's level count with a fixed-size
-    sketch; only when every column is within the bound does a second aggregate
-    collect the level sets, so no executor or driver ever holds an unbounded
-    set.
+    NULL has no level unless `fill` stands for it. The levels are sorted over all tasks; each task numbers its own and
+    starts where the tasks before it end.
     """
-    approx = df.agg(*[F.approx_count_distinct(c).alias(f"n_{c}") for c in columns]).first()
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), _filled(c, fill).alias("level")) for c in columns]))
+    levels = df.select(values.alias("_v")).select("_v.*").where(F.col("level").isNotNull()).distinct()
+    levels = materialize(levels.orderBy("column", "level").withColumn("_id", F.monotonically_increasing_id()))
+    levels = levels.withColumn("_task", F.shiftright("_id", 33))
+    earlier = Window.partitionBy("column").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = levels.groupBy("column", "_task").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    tasks = tasks.withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return join_small(levels, tasks, ["column", "_task"]).select("column", "level", (F.col("_start") + F.col("_id") - F.col("_first")).alias("code"))
+
+
+def with_codes(df: DataFrame, levels: DataFrame, columns: Sequence[str], fill: str | None = None) -> DataFrame:
+    """Add `<column>_enc`, the code of each column's value in `levels`; NULL where it has none."""
     for c in columns:
-        if approx[f"n_{c}"] > max_levels:
-            raise TooManyLevels(f"{c} has about {approx[f'n_{c}']} levels, more than {max_levels}")
-    sets = []
-    for c in columns:
-        v = F.coalesce(F.col(c), F.lit(fill)) if fill is not None else F.col(c)
-        sets.append(F.collect_set(v).alias(c))
-    row = df.agg(*sets).first()
-    # Python orders str by code point, which is the order the models define.
-    return {c: sorted(row[c]) for c in columns}
+        codes = levels.where(F.col("column") == c).select(F.col("level").alias("_level"), F.col("code").cast("int").alias(f"{c}_enc"))
+        df = join_small(df, codes, _filled(c, fill) == F.col("_level"), "left").drop("_level")
+    return df
 
 
-def design_columns(psm: DataFrame, levels: dict[str, list[str]] | None = None) -> list[tuple[str, Column]]:
-    """(feature name, expression) for the one-hot design matrix.
+def plain_columns() -> list[Column]:
+    """The three counts with NULL as 0 and the email flag as 1/0 (NULL as 0)."""
+    counts = [F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in NUMERIC]
+    return [*counts, F.coalesce(F.col("email_subscriber").cast("int"), F.lit(0)).cast("double").alias("email_subscriber")]
 
-    The three counts with NULL as 0, the email flag as 1/0 (NULL as 0), and for
-    each categorical one dummy per level except the first; a NULL category is
-    0 in all its dummies.
-    """
-    lv = levels if levels is not None else category_levels(psm, ONE_HOT)
-    cols: list[tuple[str, Column]] = [(c, F.coalesce(F.col(c), F.lit(0)).cast("double")) for c in NUMERIC]
-    cols.append(("email_subscriber", F.coalesce(F.col("email_subscriber").cast("int"), F.lit(0)).cast("double")))
-    for c in ONE_HOT:
-        for level in lv[c][1:]:
-            cols.append((f"{c}_{level}", F.when(F.col(c) == F.lit(level), 1.0).otherwise(0.0)))
-    return cols
 
+def one_hot_features(psm: DataFrame) -> DataFrame:
+    """The design matrix in long form: one row per modelling row and feature.
 
-def one_hot_features(psm: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
-    """The design matrix in long form: one row per modelling row and feature."""
-    cols = design_columns(psm, levels)
-    wide = psm.select(*KEY, *[e.alias(f"_f{i}") for i, (_, e) in enumerate(cols)])
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(name).alias("feature"), F.col(f"_f{i}").alias("value")) for i, (name, _) in enumerate(cols)])
-    )
-    return wide.select(*KEY, stacked.alias("_s")).select(*KEY, "_s.feature", "_s.value")
+    The plain columns, and for each categorical one dummy per level except the first; a NULL category is 0 in all its
+    dummies.
+    """
+    names = [*NUMERIC, "email_subscriber"]
+    values = psm.select(*KEY, F.array(*plain_columns()).alias("_v")).select(*KEY, F.posexplode("_v").alias("_i", "value"))
+    plain = values.select(*KEY, F.element_at(F.array(*map(F.lit, names)), F.col("_i") + 1).alias("feature"), "value")
+    dummies = level_codes(psm, ONE_HOT).where("code > 0").select("column", "level")
+    own = psm.select(*KEY, F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("own")) for c in ONE_HOT])).alias("_v"))
+    marked = join_small(own.select(*KEY, "_v.*"), dummies, ["column"])
+    same = F.when(F.col("own") == F.col("level"), 1.0).otherwise(0.0)
+    return plain.unionByName(marked.select(*KEY, F.concat_ws("_", "column", "level").alias("feature"), same.alias("value")))
 
 
 def standardise_features(long: DataFrame) -> DataFrame:
@@ -81,44 +83,36 @@ def standardise_features(long: DataFrame) -> DataFrame:
     feature name.
     """
     moments = long.groupBy("feature").agg(F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd"))
-    j = long.join(F.broadcast(moments), "feature", "inner")
+    j = join_small(long, moments, ["feature"])
     scaled = F.when(F.col("_sd") == 0, F.col("value") - F.col("_mean")).otherwise((F.col("value") - F.col("_mean")) / F.col("_sd"))
     return j.select(*KEY, "feature", scaled.alias("value"))
 
 
-def standardised_design(psm: DataFrame, levels: dict[str, list[str]] | None = None) -> tuple[DataFrame, list[str]]:
-    """The standardised design matrix in wide form (one column per feature) and the feature names.
+def one_hot_design(psm: DataFrame) -> tuple[DataFrame, int]:
+    """The one-hot design matrix as sparse vectors `_x`, each feature divided by its population SD, and their length.
 
-    The means and population SDs of all features come from one aggregate row.
+    Means are not subtracted, which would fill the vectors: they only move the model's unpenalised intercept.
     """
-    cols = design_columns(psm, levels)
-    wide = psm.select("*", *[e.alias(f"_f{i}") for i, (_, e) in enumerate(cols)])
-    stats = wide.agg(
-        *[F.avg(f"_f{i}").alias(f"m{i}") for i in range(len(cols))],
-        *[F.stddev_pop(f"_f{i}").alias(f"s{i}") for i in range(len(cols))],
-    ).first()
-    scaled = []
-    for i in range(len(cols)):
-        m, s = stats[f"m{i}"], stats[f"s{i}"]
-        expr = F.col(f"_f{i}") - F.lit(m)
-        scaled.append((expr if not s else expr / F.lit(s)).alias(f"_z{i}"))
-    out = wide.select(*psm.columns, *scaled)
-    return out, [f"_z{i}" for i in range(len(cols))]
-
-
-def ordinal_columns(psm: DataFrame, levels: dict[str, list[str]] | None = None) -> dict[str, Column]:
-    """`<col>_enc` name to expression: 0-based code among the column's distinct values (NULL as 'unknown')."""
-    lv = levels if levels is not None else category_levels(psm, ORDINAL, fill="unknown")
-    codes = {}
-    for c in ORDINAL:
-        mapping = F.create_map(*[x for i, level in enumerate(lv[c]) for x in (F.lit(level), F.lit(i))])
-        codes[f"{c}_enc"] = mapping[F.coalesce(F.col(c), F.lit("unknown"))].cast("int")
-    return codes
-
-
-def ordinal_features(psm: DataFrame, levels: dict[str, list[str]] | None = None) -> DataFrame:
-    """Ordinal codes of five categoricals in ascending code-point order, as the demo model uses them."""
-    return psm.select(*KEY, *[e.alias(n) for n, e in ordinal_columns(psm, levels).items()])
+    levels = level_codes(psm, ONE_HOT)
+    sizes = {r["column"]: r["count"] for r in levels.groupBy("column").count().collect()}
+    used = [c for c in ONE_HOT if sizes.get(c, 0) > 1]
+    # The encoder leaves out the highest index, which therefore stands for the first level and for NULL.
+    index = [F.coalesce(sizes[c] - 1 - F.col(f"{c}_enc"), F.lit(sizes[c] - 1)).cast("double").alias(f"_i_{c}") for c in used]
+    table = with_codes(psm, levels, used).select(*KEY, "treatment", *plain_columns(), *index)
+    dummies = [f"_d_{c}" for c in used]
+    if used:
+        table = OneHotEncoder(inputCols=[f"_i_{c}" for c in used], outputCols=dummies).fit(table).transform(table)
+    table = VectorAssembler(inputCols=[*NUMERIC, "email_subscriber", *dummies], outputCol="_raw_x").transform(table)
+    table = materialize(table.select(*KEY, "treatment", "_raw_x"))
+    moments = table.select(Summarizer.metrics("std", "count").summary(F.col("_raw_x")).alias("m")).first()["m"]
+    sd = moments["std"].toArray() * np.sqrt(1 - 1 / max(moments["count"], 1))
+    scale = ElementwiseProduct(scalingVec=Vectors.dense(1 / np.where(sd > 0, sd, 1)), inputCol="_raw_x", outputCol="_x")
+    return scale.transform(table).drop("_raw_x"), len(sd)
+
+
+def ordinal_features(psm: DataFrame) -> DataFrame:
+    """0-based codes of five categoricals among their distinct values (NULL as 'unknown'), as the demo model uses them."""
+    return with_codes(psm, level_codes(psm, ORDINAL, "unknown"), ORDINAL, "unknown").select(*KEY, *[f"{c}_enc" for c in ORDINAL])
 
 
 # Reference SQL -----------------------------------------------------------------

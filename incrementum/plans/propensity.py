@@ -25,13 +25,13 @@ from incrementum.config import DEFAULT, Study
 from incrementum.functions import clipped_logit
 from incrementum.plans import diagnostics, matching
 from incrementum.plans.cohorts import PSM_DATASET_CTE
-from incrementum.plans.features import KEY, NUMERIC, ordinal_columns, standardised_design
+from incrementum.plans.features import KEY, NUMERIC, level_codes, one_hot_design, plain_columns, with_codes
 
 
-def fit_scores(df: DataFrame, feature_cols: list[str], study: Study = DEFAULT, label: str = "treatment") -> DataFrame:
-    """Fit the L2 logistic regression of `label` on `feature_cols` and add `_p`, the fitted probability."""
+def fit_scores(df: DataFrame, study: Study = DEFAULT, label: str = "treatment") -> DataFrame:
+    """Fit the L2 logistic regression of `label` on the vectors `_x` and add `_p`, the fitted probability."""
     n = df.count()
-    assembled = VectorAssembler(inputCols=feature_cols, outputCol="_x").transform(df.withColumn("_y", F.col(label).cast("double")))
+    assembled = df.withColumn("_y", F.col(label).cast("double"))
     lr = LogisticRegression(
         featuresCol="_x",
         labelCol="_y",
@@ -52,8 +52,7 @@ def fit_scores(df: DataFrame, feature_cols: list[str], study: Study = DEFAULT, l
 
 def propensity_scores(psm: DataFrame, study: Study = DEFAULT) -> DataFrame:
     """Fitted probability of exposure per modelling row from the standardised one-hot design."""
-    design, cols = standardised_design(psm)
-    scored = fit_scores(design, cols, study)
+    scored = fit_scores(one_hot_design(psm)[0], study)
     return scored.select(
         *KEY,
         F.col("treatment").cast("int"),
@@ -65,22 +64,17 @@ def propensity_scores(psm: DataFrame, study: Study = DEFAULT) -> DataFrame:
 ORDINAL_MODEL_CODES = ("country_enc", "age_group_enc", "device_type_enc", "loyalty_tier_enc")
 
 
-def ordinal_design(psm: DataFrame, codes: Sequence[str] = ORDINAL_MODEL_CODES) -> tuple[DataFrame, list[str]]:
-    """The demo model's unscaled features, the three counts, the email flag and ordinal codes, and their names."""
-    known = ordinal_columns(psm)
-    design = psm.select(
-        *KEY,
-        "treatment",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c) for c in NUMERIC],
-        F.coalesce(F.col("email_subscriber").cast("int"), F.lit(0)).cast("double").alias("email_subscriber"),
-        *[known[c].cast("double").alias(c) for c in codes],
-    )
-    return design, [*NUMERIC, "email_subscriber", *codes]
+def ordinal_design(psm: DataFrame, codes: Sequence[str] = ORDINAL_MODEL_CODES) -> tuple[DataFrame, int]:
+    """The demo model's unscaled features, the three counts, the email flag and ordinal codes, as vectors `_x`, and their length."""
+    columns = [c.removesuffix("_enc") for c in codes]
+    coded = with_codes(psm, level_codes(psm, columns, "unknown"), columns, "unknown").select(*KEY, "treatment", *plain_columns(), *codes)
+    names = [*NUMERIC, "email_subscriber", *codes]
+    return VectorAssembler(inputCols=names, outputCol="_x").transform(coded).select(*KEY, "treatment", "_x"), len(names)
 
 
 def propensity_scores_ordinal(psm: DataFrame, study: Study = DEFAULT) -> DataFrame:
     """The demo model: eight unscaled features, four of them ordinal codes; probabilities clipped."""
-    scored = fit_scores(*ordinal_design(psm), study)
+    scored = fit_scores(ordinal_design(psm)[0], study)
     eps = study.prob_clip
     ps = F.least(F.greatest(F.col("_p"), F.lit(eps)), F.lit(1.0 - eps))
     return scored.select(
@@ -91,12 +85,12 @@ def propensity_scores_ordinal(psm: DataFrame, study: Study = DEFAULT) -> DataFra
     )
 
 
-FEATURE_SETS: dict[str, Callable[[DataFrame], tuple[DataFrame, list[str]]]] = {
-    "one_hot": standardised_design,
+FEATURE_SETS: dict[str, Callable[[DataFrame], tuple[DataFrame, int]]] = {
+    "one_hot": one_hot_design,
     "ordinal": ordinal_design,
     "ordinal_no_country": partial(ordinal_design, codes=ORDINAL_MODEL_CODES[1:]),
 }
-"""Named designs: each gives a modelling table's feature columns and their names."""
+"""Named designs: each gives a modelling table's feature vectors and their length."""
 
 
 def compare_models(
@@ -109,14 +103,14 @@ def compare_models(
     """
     rows = []
     for name, design in feature_sets.items():
-        table, features = design(psm)
-        fitted = fit_scores(table, features, study).select(*KEY, F.col("treatment").cast("int").alias("treatment"), "_p", clipped_logit("_p", study.prob_clip).alias("score"))
+        table, n_features = design(psm)
+        fitted = fit_scores(table, study).select(*KEY, F.col("treatment").cast("int").alias("treatment"), "_p", clipped_logit("_p", study.prob_clip).alias("score"))
         fitted = matching.materialize(fitted)
         given = F.when(F.col("treatment") == 1, F.col("_p")).otherwise(1 - F.col("_p"))
         loss = fitted.agg(F.avg(-F.log(F.least(F.greatest(given, F.lit(study.prob_clip)), F.lit(1 - study.prob_clip))))).first()[0]
         pairs = matching.materialize(matching.stratified_match(fitted.select(*KEY, "treatment", "score"), study))
         worst = diagnostics.balance_report(psm, pairs, study).agg(F.max(F.abs("smd_after"))).first()[0]
-        rows.append((name, len(features), propensity_auc(spark, fitted, "_p").first()[0], loss, pairs.count(), worst))
+        rows.append((name, n_features, propensity_auc(spark, fitted, "_p").first()[0], loss, pairs.count(), worst))
     return spark.createDataFrame(rows, "model string, n_features int, auc double, log_loss double, matched_pairs long, max_abs_smd double")
 
 

@@ -104,3 +104,16 @@ def test_ordinal_model_matches_newton(spark, psm):
     got = propensity.propensity_scores_ordinal(df).toPandas()
     chk = m[KEY].assign(expected=expected).merge(got, on=KEY)
     assert np.abs(chk["expected"] - chk["ps"]).max() < 1e-5
+
+
+def test_hundred_thousand_levels_are_numbered_and_fitted(spark):
+    n = 100_000
+    row = ["id AS user_id", "'meta' AS channel", "'a' AS audience_type", "'FR' AS country", "CAST(id % 2 AS INT) AS treatment", "id % 7 AS n_prior_purchases",
+           "id % 5 AS n_organic_sessions_30d", "id % 3 AS days_since_last_visit", "true AS email_subscriber", "CAST(NULL AS STRING) AS age_group",
+           "'mobile' AS device_type", "IF(id % 4 = 0, NULL, 'gold') AS loyalty_tier", "lpad(id, 6, '0') AS category_affinity"]
+    df = spark.range(0, n, 1, 8).selectExpr(*row)
+    codes = features.ordinal_features(df)
+    assert codes.where("category_affinity_enc = user_id AND age_group_enc = 0").count() == n
+    design, size = features.one_hot_design(df)
+    assert size == 4 + n - 1
+    assert propensity.fit_scores(design).where("_p > 0 AND _p < 1").count() == n
