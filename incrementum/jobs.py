@@ -20,14 +20,18 @@ from incrementum.plans import (
     attribution,
     budget,
     cohorts,
+    completeness,
+    confidence,
     diagnostics,
     exploration,
     features,
     lift,
     matching,
+    pair_orders,
     pipeline,
     planning,
     propensity,
+    uplift,
     validation,
 )
 from incrementum.session import scratch_path, work_root
@@ -299,6 +303,24 @@ def post_exposure_lift(spark: SparkSession, root: str, study: Study = DEFAULT, d
     return anchored.post_exposure_lift(m.mp, matching.materialize(outcomes))
 
 
+def incremental_revenue(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Revenue, ROAS and new customers that the ads added per segment, from actual orders."""
+    m = _Matched(spark, root, study)
+    return pair_orders.incremental_revenue(m.mp, m.treated, _t(spark, root, "conversions"), study)
+
+
+def effect_by_day(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Orders that the ads added, day by day after first exposure."""
+    m = _Matched(spark, root, study)
+    return pair_orders.effect_by_day(m.mp, m.treated, _t(spark, root, "conversions"), study)
+
+
+def decision_confidence(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Each audience's scale-or-cut decision with its certainty."""
+    m = _Matched(spark, root, study)
+    return confidence.decision_confidence(m.mp, m.treated)
+
+
 # Diagnostics ---------------------------------------------------------------------------
 
 
@@ -359,6 +381,11 @@ def propensity_model_comparison(spark: SparkSession, root: str, study: Study = D
     return propensity.compare_models(spark, matching.materialize(_psm(spark, root, study)), study)
 
 
+def uplift_targeting(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
+    """Every CRM user by how much ads are expected to change their chance of buying."""
+    return uplift.uplift_scores(_t(spark, root, "user_features"), matching.materialize(_psm(spark, root, study)), study)
+
+
 # Budget scenarios --------------------------------------------------------------------------
 
 
@@ -444,6 +471,11 @@ def holdout_lift_by_quarter(spark: SparkSession, root: str, study: Study = DEFAU
     return validation.holdout_history(*past, reduce(DataFrame.unionByName, orders), holdout_validation(spark, root, study), study)
 
 
+def reporting_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each month's delivery and sales had arrived by each day after month end."""
+    return completeness.reporting_completeness(_t(spark, root, "impressions"), _t(spark, root, "conversions"))
+
+
 def monthly_scorecard(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
     """Writes the reported and measured results per segment and month as the new current scorecard table."""
     month, measured = study.window_start, []

@@ -10,12 +10,12 @@ cut-off and rows after it beyond; only that one bucket's rows are ranked.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incrementum.operators.joins import join_small
+from incrementum.operators.joins import bounded_broadcast, join_small
 
 
 def flag_beyond_rank(
@@ -52,3 +52,16 @@ def flag_beyond_rank(
     rest = rest.withColumn("beyond_rank", F.coalesce(F.col("_b") > F.col("_cut_b"), F.lit(False)))
     cols = [*df.columns, "beyond_rank"]
     return ranked.select(*cols).unionByName(rest.select(*cols))
+
+
+def with_position(df: DataFrame, order: Sequence[Column], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add `position`, each row's place from 0 in the order of the whole table.
+
+    The rows are sorted over all tasks. Each task numbers its own, and a table with one row per task tells how many come
+    before them. `store` keeps the sorted rows, so that both steps see the same numbers.
+    """
+    placed = store(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())).withColumn("_task", F.shiftright("_id", 33))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = placed.groupBy("_task").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    tasks = tasks.select("_task", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return placed.join(bounded_broadcast(tasks), "_task").withColumn("position", F.col("_id") + F.col("_shift")).drop("_id", "_task", "_shift")

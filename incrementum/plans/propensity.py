@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -28,10 +28,9 @@ from incrementum.plans.cohorts import PSM_DATASET_CTE
 from incrementum.plans.features import KEY, NUMERIC, level_codes, one_hot_design, plain_columns, with_codes
 
 
-def fit_scores(df: DataFrame, study: Study = DEFAULT, label: str = "treatment") -> DataFrame:
-    """Fit the L2 logistic regression of `label` on the vectors `_x` and add `_p`, the fitted probability."""
+def fit_model(df: DataFrame, study: Study = DEFAULT, label: str = "treatment") -> LogisticRegressionModel:
+    """The L2 logistic regression of `label` on the vectors `_x`; it adds the probabilities of 0 and 1 as `_prob`."""
     n = df.count()
-    assembled = df.withColumn("_y", F.col(label).cast("double"))
     lr = LogisticRegression(
         featuresCol="_x",
         labelCol="_y",
@@ -45,9 +44,13 @@ def fit_scores(df: DataFrame, study: Study = DEFAULT, label: str = "treatment")
         rawPredictionCol="_raw",
         predictionCol="_pred",
     )
-    model = lr.fit(assembled)
-    scored = model.transform(assembled)
-    return scored.withColumn("_p", vector_to_array("_prob").getItem(1)).drop("_x", "_y", "_prob", "_raw", "_pred")
+    return lr.fit(df.withColumn("_y", F.col(label).cast("double")))
+
+
+def fit_scores(df: DataFrame, study: Study = DEFAULT, label: str = "treatment") -> DataFrame:
+    """Fit the regression on `df` and add `_p`, the fitted probability of `label`."""
+    scored = fit_model(df, study, label).transform(df)
+    return scored.withColumn("_p", vector_to_array("_prob").getItem(1)).drop("_x", "_prob", "_raw", "_pred")
 
 
 def propensity_scores(psm: DataFrame, study: Study = DEFAULT) -> DataFrame:

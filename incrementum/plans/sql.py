@@ -26,6 +26,7 @@ MODULES = (
     "incrementum.plans.budget",
     "incrementum.plans.planning",
     "incrementum.plans.validation",
+    "incrementum.plans.completeness",
     "incrementum.sources.ingest",
     "incrementum.sources.crm",
     "incrementum.sources.user_csv",

@@ -4,9 +4,10 @@ import numpy as np
 import pandas as pd
 import pytest
 from oracle import assert_same_rows
+from pyspark.sql import functions as F
 
 from incrementum import jobs
-from incrementum.plans import features, matching, propensity
+from incrementum.plans import features, matching, propensity, uplift
 from incrementum.plans.sql import reference_sql
 
 KEY = ["user_id", "channel", "audience_type", "country"]
@@ -117,3 +118,40 @@ def test_hundred_thousand_levels_are_numbered_and_fitted(spark):
     design, size = features.one_hot_design(df)
     assert size == 4 + n - 1
     assert propensity.fit_scores(design).where("_p > 0 AND _p < 1").count() == n
+
+
+def test_uplift_equals_two_plain_models(spark, psm):
+    """Both models, fitted on the CRM rows of their side, score every CRM row; tenths follow the uplift."""
+    df, modelling = psm
+    crm = modelling.drop_duplicates("user_id").reset_index(drop=True)
+    columns = ["user_id", "country", *features.ONE_HOT[:4], *features.NUMERIC, "email_subscriber"]
+    users = df.dropDuplicates(["user_id"]).select(*columns)
+    # Users outside both sides are scored too.
+    known = df.where("user_id % 7 <> 0")
+    got = uplift.uplift_scores(users, known).toPandas().sort_values("user_id", ignore_index=True)
+    crm = users.toPandas().merge(crm[["user_id", "treatment", "converted"]]).sort_values("user_id", ignore_index=True)
+    x = _design(crm)
+    x = ((x - x.mean()) / x.std(ddof=0).replace(0, 1)).to_numpy()
+    for name, arm in (("p_exposed", 1), ("p_unexposed", 0)):
+        own = ((crm["treatment"] == arm) & (crm["user_id"] % 7 != 0)).to_numpy()
+        xa = np.hstack([np.ones((own.sum(), 1)), x[own]])
+        y = crm["converted"].to_numpy()[own]
+        if y.min() == y.max():
+            assert (got[name] == y.min()).all()
+            continue
+        # The weights follow from the fitted log-odds, and then score all rows.
+        p = _newton(x[own], y)
+        w = np.linalg.lstsq(xa, np.log(p / (1 - p)), rcond=None)[0]
+        assert np.allclose(got[name], 1 / (1 + np.exp(-(w[0] + x @ w[1:]))), atol=1e-4)
+    sizes = got["target_tenth"].value_counts()
+    assert len(got) == len(crm) and sizes.max() - sizes.min() <= 1
+    ranges = got.groupby("target_tenth")["uplift"].agg(["min", "max"])
+    assert (ranges["min"].to_numpy()[:-1] >= ranges["max"].to_numpy()[1:]).all()
+
+
+def test_uplift_with_one_outcome_or_side(spark, psm):
+    df, _ = psm
+    users = df.dropDuplicates(["user_id"])
+    buyers = df.where("treatment = 1").withColumn("converted", F.lit(1))
+    rows = uplift.uplift_scores(users, buyers).select("p_exposed", "p_unexposed", "uplift", "target_tenth").distinct().collect()
+    assert [tuple(r) for r in rows] == [(1.0, None, None, None)]
