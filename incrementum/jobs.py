@@ -400,7 +400,7 @@ def _projection(spark: SparkSession, root: str, study: Study, allocation: str) -
     m = _Matched(spark, root, study)
     seg_lift = matching.materialize(lift.segment_lift(m.mp, study))
     plans = matching.materialize(load_budget_plans(spark, root, study))
-    return budget.project_budget(spark, seg_lift, lift.segment_spend(m.psm), plans, study, allocation)
+    return budget.project_budget(seg_lift, lift.segment_spend(m.psm), plans, study, allocation)
 
 
 def project_budget(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
@@ -493,16 +493,16 @@ def monthly_scorecard(spark: SparkSession, root: str, study: Study = DEFAULT) ->
 
 
 def ingest_impressions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    """Writes the clean impressions table and its quarantine to new folders under the work folder."""
-    return ingest.ingest_impressions(spark, root, scratch_path(spark, "impressions"), scratch_path(spark, "quarantine-impressions"))
+    """Replaces the clean impressions table and its quarantine in the work folder's warehouse."""
+    return ingest.ingest_impressions(spark, root, f"{work_root(spark)}/warehouse")
 
 
 def ingest_conversions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    return ingest.ingest_conversions(spark, root, scratch_path(spark, "conversions"), scratch_path(spark, "quarantine-conversions"))
+    return ingest.ingest_conversions(spark, root, f"{work_root(spark)}/warehouse")
 
 
 def ingest_site_sessions(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    return ingest.ingest_site_sessions(spark, root, scratch_path(spark, "site_sessions"), scratch_path(spark, "quarantine-site_sessions"))
+    return ingest.ingest_site_sessions(spark, root, f"{work_root(spark)}/warehouse")
 
 
 def upsert_user_features(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:

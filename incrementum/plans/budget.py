@@ -9,14 +9,14 @@ the current level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incrementum.config import DEFAULT, SEGMENT, Study
 from incrementum.functions import is_retargeting, ratio
+from incrementum.operators.joins import bounded_broadcast
 
 SEG = list(SEGMENT)
-MAX_SCENARIOS = 10_000
 
 
 def load_budget_plans(plans: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,23 +68,17 @@ def _respond(df: DataFrame, study: Study) -> DataFrame:
     )
 
 
-def _scenario_grid(spark: SparkSession, segments: DataFrame, plans: DataFrame) -> DataFrame:
-    """Every segment once per scenario.
+def _scenario_grid(segments: DataFrame, plans: DataFrame) -> DataFrame:
+    """Every segment once per scenario, for any number of scenarios.
 
-    The scenario ids are collected after a bound check and attached with an
-    explode, so the grid is plans x segments, both small tables.
+    The segments, one row per channel, audience and market, are gathered into one list that each scenario unfolds.
     """
-    n = plans.select("scenario_id").distinct().limit(MAX_SCENARIOS + 1).count()
-    if n > MAX_SCENARIOS:
-        raise ValueError(f"more than {MAX_SCENARIOS} scenarios in one projection")
-    ids = sorted(r["scenario_id"] for r in plans.select("scenario_id").distinct().collect())
-    if not ids:
-        return segments.withColumn("scenario_id", F.lit(None).cast("string")).where(F.lit(False))
-    return segments.withColumn("scenario_id", F.explode(F.array(*[F.lit(i) for i in ids])))
+    whole = segments.agg(F.collect_list(F.struct(*segments.columns)).alias("_segments")).withColumn("_all", F.lit(True))
+    scenarios = plans.select("scenario_id").distinct().withColumn("_all", F.lit(True))
+    return scenarios.join(bounded_broadcast(whole), "_all").select("scenario_id", F.inline("_segments"))
 
 
 def project_budget(
-    spark: SparkSession,
     seg_lift: DataFrame,
     seg_spend: DataFrame,
     plans: DataFrame,
@@ -100,7 +94,7 @@ def project_budget(
     plan total is kept. Unplanned audiences keep their current spend.
     """
     segments = segment_table(seg_lift, seg_spend)
-    grid = _scenario_grid(spark, segments, plans)
+    grid = _scenario_grid(segments, plans)
     planned = grid.join(plans.select("scenario_id", "audience_type", "new_spend_eur"), ["scenario_id", "audience_type"], "left")
     if allocation == "whole":
         opt = F.coalesce(F.col("new_spend_eur"), F.col("current_spend"))

@@ -155,7 +155,7 @@ def run_measurement(
     plans, rejected = budget.load_budget_plans(budget_plans)
     rejected.write.mode("errorifexists").parquet(p("rejected_budget_plans"))
     plans = _store(plans.withColumn("new_spend_eur", F.col("new_spend_eur") * F.lit(plan_share)), p("budget_plans"))
-    projection = keep("budget_projection", budget.project_budget(spark, seg_lift, spend, plans, study, "whole"))
+    projection = keep("budget_projection", budget.project_budget(seg_lift, spend, plans, study, "whole"))
     keep("budget_summary", budget.budget_summary(projection, study))
     reported = attribution.any_touch_totals(impressions, conversions, study)
     keep("portfolio_comparison", lift.portfolio_comparison(reported, mp, treated, study))

@@ -2,9 +2,10 @@
 
 Each load checks the stored schema against the declaration, sends rows that
 lack an id or an event time to a quarantine table, keeps each id once and
-writes the result partitioned by the UTC date of the event. Each load writes a
-new table and quarantine: the output folders must not exist yet, so a load
-never deletes earlier output.
+writes the result partitioned by the UTC date of the event. A load replaces the
+table and its quarantine `<table>_rejected` under the target folder: it writes
+new versions that become current when they are complete, so a rerun neither
+appends nor deletes earlier output.
 
 The write is planned with one shuffle: rows are range-partitioned on
 (event_date, id), which both clusters the copies of an id for de-duplication
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incrementum.functions import utc_date
-from incrementum.sources.tables import read_source
+from incrementum.sources.tables import read_source, replace_table
 
 
 def split_rejected(df: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -49,41 +50,28 @@ def ingest_events(
     id_col: str,
     ts_col: str,
     required: Sequence[str],
-    out_path: str,
-    quarantine_path: str,
+    target_root: str,
 ) -> DataFrame:
-    """Load one event table: check schema, quarantine, de-duplicate, write by event date, read back."""
+    """Load one event table: check schema, quarantine, de-duplicate, replace by event date, read back."""
     raw = read_source(spark, root, table, checked=True)
     good, bad = split_rejected(raw, required)
-    bad.write.mode("errorifexists").parquet(quarantine_path)
+    replace_table(bad, target_root, f"{table}_rejected")
     clean = dedupe_by_date(good, id_col, ts_col)
-    clean.write.mode("errorifexists").partitionBy("event_date").parquet(out_path)
-    return spark.read.schema(clean.schema).parquet(out_path).select(*good.columns, "event_date")
+    path = replace_table(clean, target_root, table, ["event_date"])
+    return spark.read.schema(clean.schema).parquet(path).select(*good.columns, "event_date")
 
 
-def ingest_impressions(spark: SparkSession, root: str, out_path: str, quarantine_path: str) -> DataFrame:
-    return ingest_events(
-        spark, root, "impressions", "impression_id", "impression_ts", ["impression_id", "impression_ts"], out_path, quarantine_path
-    )
+def ingest_impressions(spark: SparkSession, root: str, target_root: str) -> DataFrame:
+    return ingest_events(spark, root, "impressions", "impression_id", "impression_ts", ["impression_id", "impression_ts"], target_root)
 
 
-def ingest_conversions(spark: SparkSession, root: str, out_path: str, quarantine_path: str) -> DataFrame:
-    return ingest_events(
-        spark,
-        root,
-        "conversions",
-        "conversion_id",
-        "conversion_ts",
-        ["conversion_id", "user_id", "conversion_ts"],
-        out_path,
-        quarantine_path,
-    )
+def ingest_conversions(spark: SparkSession, root: str, target_root: str) -> DataFrame:
+    required = ["conversion_id", "user_id", "conversion_ts"]
+    return ingest_events(spark, root, "conversions", "conversion_id", "conversion_ts", required, target_root)
 
 
-def ingest_site_sessions(spark: SparkSession, root: str, out_path: str, quarantine_path: str) -> DataFrame:
-    return ingest_events(
-        spark, root, "site_sessions", "session_id", "session_ts", ["session_id", "session_ts"], out_path, quarantine_path
-    )
+def ingest_site_sessions(spark: SparkSession, root: str, target_root: str) -> DataFrame:
+    return ingest_events(spark, root, "site_sessions", "session_id", "session_ts", ["session_id", "session_ts"], target_root)
 
 
 # Reference SQL -----------------------------------------------------------------

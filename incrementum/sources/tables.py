@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ def _versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(names)
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> str:
+def replace_table(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Store `df` as the new current version of table `name` under `root`; returns its path.
 
     Versions are named by UTC write time (microseconds) plus a random suffix,
@@ -86,7 +87,7 @@ def replace_table(df: DataFrame, root: str, name: str) -> str:
     """
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = f"{root.rstrip('/')}/{name}/version={stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return path
 
 

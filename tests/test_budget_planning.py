@@ -39,7 +39,7 @@ def test_response_is_capped_and_unplanned_keeps_spend(spark):
     # Spend 100 and 10 incremental conversions; plans of 300 (capped at 1.8x), 50, and none.
     lift, spend = _lift_spend(spark, [("meta", "retargeting_hot", "FR", 100, 0.1, 100.0)])
     plans = _plans(spark, [("up", "retargeting_hot", 300.0), ("down", "retargeting_hot", 50.0), ("other", "prospecting_broad", 10.0)])
-    got = {r["scenario_id"]: r for r in budget.project_budget(spark, lift, spend, plans).collect()}
+    got = {r["scenario_id"]: r for r in budget.project_budget(lift, spend, plans).collect()}
     assert got["up"]["optimised_inc_conv"] == pytest.approx(18.0)
     assert got["down"]["optimised_inc_conv"] == pytest.approx(5.0)
     assert got["other"]["optimised_inc_conv"] == pytest.approx(10.0)
@@ -56,7 +56,7 @@ def test_pro_rata_keeps_plan_total_and_shift_keeps_total(spark):
     ]
     lift, spend = _lift_spend(spark, rows)
     plans = _plans(spark, [("s", "retargeting_hot", 1000.0)])
-    pr = budget.project_budget(spark, lift, spend, plans, allocation="pro_rata")
+    pr = budget.project_budget(lift, spend, plans, allocation="pro_rata")
     hot = pr.where(F.col("audience_type") == "retargeting_hot").agg(F.sum("optimised_spend")).first()[0]
     assert hot == pytest.approx(1000.0)
     shift = budget.budget_shift(lift, spend).collect()
@@ -141,3 +141,15 @@ def test_optimal_budget_split_equals_best_corner(spark):
     for s in idle:
         r = got[s[:3]]
         assert (r["optimised_spend"], r["optimised_inc_conv"]) == (s[3], s[4])
+
+
+def test_any_number_of_scenarios(spark):
+    """30,000 plans each see all segments; without plans there is no projection."""
+    lift = spark.createDataFrame(
+        [("meta", "a", "FR", 10, 0.5), ("meta", "b", "FR", 10, 0.2)], "channel string, audience_type string, country string, matched_pairs long, incremental_cvr double"
+    )
+    spend = spark.createDataFrame([("meta", "a", "FR", 100.0), ("meta", "b", "FR", 50.0)], "channel string, audience_type string, country string, total_spend_eur double")
+    plans = spark.range(30_000).selectExpr("concat('s', id) AS scenario_id", "'a' AS audience_type", "50D AS new_spend_eur")
+    rows = budget.project_budget(lift, spend, plans).groupBy("audience_type", "optimised_spend", "optimised_inc_conv").count().collect()
+    assert {tuple(r) for r in rows} == {("a", 50.0, 2.5, 30_000), ("b", 50.0, 2.0, 30_000)}
+    assert budget.project_budget(lift, spend, plans.where("false")).count() == 0

@@ -2,6 +2,7 @@ import os
 
 import pytest
 from oracle import assert_same_rows
+from pyspark.sql import functions as F
 
 from incrementum import jobs
 from incrementum.plans.sql import reference_sql
@@ -24,24 +25,27 @@ def test_matches_reference_sql(spark, name, scale):
     assert_same_rows(getattr(jobs, name)(spark, root), reference_sql(name), root)
 
 
-def test_ingest_rerun_writes_same_rows(spark):
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    first = jobs.ingest_conversions(spark, root).count()
-    second = jobs.ingest_conversions(spark, root).count()
-    assert first == second
-
-
-def test_ingest_never_replaces_existing_output(spark, tmp_path):
-    from pyspark.errors import AnalysisException
+def test_ingest_rerun_replaces_table_and_quarantine(spark, tmp_path):
+    from datetime import datetime, timezone
 
     from incrementum.sources import ingest
-
-    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-    out, bad = str(tmp_path / "conversions"), str(tmp_path / "quarantine")
-    ingest.ingest_conversions(spark, root, out, bad)
-    with pytest.raises(AnalysisException):
-        ingest.ingest_conversions(spark, root, out, str(tmp_path / "quarantine-2"))
-    assert spark.read.parquet(out).count() == jobs.ingest_conversions(spark, root).count()
+    from incrementum.sources.schemas import TABLES
+    from incrementum.sources.tables import read_current, table_path
+
+    target, schema = str(tmp_path / "warehouse"), TABLES["conversions"]
+
+    def load(name, ids):
+        rows = [(i, user, datetime(2025, 8, 1, tzinfo=timezone.utc)) for i, user in ids]
+        source = spark.createDataFrame(rows, "conversion_id string, user_id long, conversion_ts timestamp")
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in schema.fields if f.name not in source.columns}
+        source.withColumns(missing).write.parquet(table_path(str(tmp_path / name), "conversions"))
+        return {r["conversion_id"] for r in ingest.ingest_conversions(spark, str(tmp_path / name), target).collect()}
+
+    assert load("first", [("a", 1), ("a", 1), ("b", 2), ("no user", None)]) == {"a", "b"}
+    assert read_current(spark, target, "conversions_rejected").count() == 1
+    assert load("second", [("b", 2), ("c", 3)]) == {"b", "c"}
+    assert {r["conversion_id"] for r in read_current(spark, target, "conversions").collect()} == {"b", "c"}
+    assert read_current(spark, target, "conversions_rejected").count() == 0
 
 
 def test_csv_keeps_padding_and_nulls(spark, tmp_path):
