@@ -36,12 +36,19 @@ PRIOR = np.array([-6.0, 1.0, 0.0])
 
 @dataclass(frozen=True)
 class Model:
-    """Letter sequences with the log-likelihood ratio of their last letter, and the calibration weights."""
+    """Letter sequences in ascending order, the log-likelihood ratio of their last letter, and the calibration weights."""
 
     grams: np.ndarray
     ratio: np.ndarray
     weights: np.ndarray
 
+    def find(self, grams: np.ndarray) -> np.ndarray:
+        """The ratio of each sequence; 0 between words and for sequences that the corpus didn't show."""
+        if not len(self.grams):
+            return np.zeros(len(grams), np.float32)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where((self.grams[at] == grams) & (grams != 0), self.ratio[at], np.float32(0))
+
 
 def letter_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each byte's sequence of up to ORDER symbols in its word, the ends of the words, and the offsets between texts."""
@@ -97,10 +104,10 @@ def log_ratios(grams: np.ndarray, every: np.ndarray, toxic: np.ndarray, ordinary
     return np.log(_smoothed(toxic.astype(float), context, shared) / _smoothed(ordinary.astype(float), context, shared))
 
 
-def evidence(column: pa.Array, ratio: np.ndarray) -> np.ndarray:
+def evidence(column: pa.Array, model: Model) -> np.ndarray:
     """Two columns: the strongest word's evidence and the mean over all words; zeros for a text without words."""
     grams, ends, bounds = letter_grams(column)
-    sums = np.concatenate(([0.0], np.cumsum(ratio[grams], dtype=np.float64)))
+    sums = np.concatenate(([0.0], np.cumsum(model.find(grams), dtype=np.float64)))
     words = np.diff(sums[ends], prepend=0.0)
     first = np.searchsorted(ends, bounds, side="right")
     out = np.zeros((len(column), 2))
@@ -112,14 +119,6 @@ def evidence(column: pa.Array, ratio: np.ndarray) -> np.ndarray:
     return out
 
 
-def _table(model: Model) -> np.ndarray:
-    """Ratios by sequence; pages of the table that no known sequence lies in take no memory."""
-    table = np.zeros(1 << BITS * ORDER, np.float32)
-    table[model.grams] = model.ratio
-    table[0] = 0
-    return table
-
-
 def probability(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(weights[0] + found @ weights[1:], -500, 500)))
 
@@ -138,11 +137,10 @@ def calibrate(found: np.ndarray, label: np.ndarray, steps: int = 50) -> np.ndarr
 
 def _evidence_rows(model: Broadcast, labelled: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(model.value)
         for batch in blocks(batches, 1):
             label, _ = labelled.value.find(pc.fill_null(batch.column(0), -1).to_numpy())
             known = np.flatnonzero(label >= 0)
-            found = evidence(batch.column(1).take(pa.array(known)), table)
+            found = evidence(batch.column(1).take(pa.array(known)), model.value)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1]), pa.array(label[known])], ["top", "mean", "label"])
 
     return run
@@ -159,7 +157,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", doc_id: str =
     known = send(labelled)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     counts = rows.mapInArrow(_count_rows(known), "gram int, every long, toxic long, ordinary long")
-    counts = counts.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("every", "toxic", "ordinary")]).toArrow()
+    counts = counts.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("every", "toxic", "ordinary")]).toArrow().sort_by("gram")
     every = [counts.column(c).to_numpy() for c in ("gram", "every", "toxic", "ordinary")]
     model = Model(every[0], log_ratios(*every).astype(np.float32), PRIOR)
     found = rows.where(fold("id") == 1).mapInArrow(_evidence_rows(send(model), known), "top double, mean double, label long").toArrow()
@@ -172,9 +170,8 @@ def toxicity_scores(docs: DataFrame, model: Model, doc_id: str = "doc_id", text:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(shared.value)
         for batch in blocks(batches, 1):
-            score = probability(evidence(batch.column(1), table), shared.value.weights)
+            score = probability(evidence(batch.column(1), shared.value), shared.value.weights)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["doc_id", "score"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
@@ -187,9 +184,8 @@ def drop_toxic(docs: DataFrame, model: Model, text: str = "text", limit: float =
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(shared.value)
         for batch in blocks(batches, at):
-            score = probability(evidence(batch.column(at), table), shared.value.weights)
+            score = probability(evidence(batch.column(at), shared.value), shared.value.weights)
             yield batch.filter(pa.array(score < limit))
 
     return docs.mapInArrow(run, docs.schema)
