@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -101,14 +100,9 @@ def gather(values: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.n
     return values[np.repeat(ends[rows] - at[:-1], sizes) + np.arange(at[-1])], at
 
 
-@lru_cache(maxsize=1)
-def _table(model: bytes) -> WordTable:
-    return WordTable(model)
-
-
 def _encoder(model: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(model.value)
+        table = WordTable(model.value)  # one per task, so that reused workers don't keep it
         for batch in blocks(batches, 1):
             yield pa.RecordBatch.from_arrays([batch.column(0), *table.encode(batch.column(1))], ["doc_id", "ids", "decoded"])
 
