@@ -15,25 +15,32 @@ import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from incrementum.operators.greedy_match import caliper_greedy
 
 FREE = 1 << 62
 NOWHERE = -1
+STATE = ["score", "slab", "first_slab", "last_slab", "held", *(f"{side}_{c}" for side in ("left", "right") for c in ("slab", "gap", "id"))]
 
 
 class Controls:
     """A slab's controls by score and id, with the rank of the row that holds each; a tree of maxima finds takers fast."""
 
-    def __init__(self, n: int):
-        self.size = 1 << max(0, n - 1).bit_length()
-        self.rank = [-1] * (2 * self.size)
-        self.rank[self.size : self.size + n] = [FREE] * n
-        for i in range(self.size - 1, 0, -1):
-            self.rank[i] = max(self.rank[2 * i], self.rank[2 * i + 1])
+    def __init__(self, ranks: np.ndarray):
+        self.size = 1 << max(0, len(ranks) - 1).bit_length()
+        levels = [np.full(self.size, -1, dtype=np.int64)]
+        levels[0][: len(ranks)] = ranks
+        while len(levels[-1]) > 1:
+            levels.append(np.maximum(levels[-1][::2], levels[-1][1::2]))
+        self.rank = [-1, *np.concatenate(levels[::-1]).tolist()]
+
+    def holder(self, control: int) -> int:
+        return self.rank[control + self.size]
 
     def hold(self, control: int, rank: int) -> None:
         i = control + self.size
@@ -74,88 +81,99 @@ class Controls:
 
 
 def settle(
-    slab: int, slabs: tuple[int, int], scores: np.ndarray, ids: np.ndarray, treated: list[dict], caliper: float
-) -> list[dict]:
-    """Serve the treated rows in a slab; `treated` is in order and includes the rows that already hold a control there.
+    slab: int, slabs: tuple[int, int], scores: np.ndarray, ids: np.ndarray, rows: dict[str, np.ndarray], caliper: float
+) -> np.ndarray:
+    """Serve the treated rows in a slab; `rows` has their columns, in order, and includes rows that hold a control there.
 
     `scores` and `ids` are the slab's controls, sorted; `slabs` is the range that holds controls of this block. Each
-    treated row knows, to its left and its right, the slab to search next and the least gap and id to expect there.
-    Returns the rows that hold a control or have to look in another slab.
+    treated row knows the position of the control it `held` (-1 for none) and, to its left and its right, the slab to
+    search next and the least gap and id to expect there. Brings these columns up to date and returns the positions of
+    the rows that hold a control or have to look in another slab.
     """
-    controls = Controls(len(scores))
-    place = {c: i for i, c in enumerate(ids.tolist())}
-    holder: dict[int, int] = {}
-    waiting = []
-    for rank, row in enumerate(treated):
-        if row["control_user_id"] is None:
-            waiting.append(rank)
-        else:
-            at = place[row["control_user_id"]]
-            holder[at] = rank
-            controls.hold(at, rank)
-    moved = []
+    score, held = rows["score"], rows["held"]
+    ranks = np.full(len(scores), FREE, dtype=np.int64)
+    holding = np.flatnonzero(held >= 0)
+    ranks[held[holding]] = holding
+    controls = Controls(ranks)
+    here = np.searchsorted(scores, score, side="right")
+    first_equal = np.searchsorted(scores, scores)
+    sides = [(step, *(rows[f"{side}_{c}"] for c in ("slab", "gap", "id"))) for side, step in (("left", -1), ("right", 1))]
+    waiting, moved = np.flatnonzero(held < 0).tolist(), []
     while waiting:
         rank = heapq.heappop(waiting)
-        row = treated[rank]
-        score, found = row["score"], {}
-        here = int(np.searchsorted(scores, score, side="right"))
-        for side, step in (("left", -1), ("right", 1)):
-            if row[f"{side}_slab"] != slab:
-                continue
-            at = controls.last(here, rank) if step < 0 else controls.first(here, rank)
-            if at >= 0:
-                if step < 0:  # of equal scores, the smallest id comes first
-                    at = controls.first(int(np.searchsorted(scores, scores[at])), rank)
-                found[side] = at
-                row[f"{side}_gap"], row[f"{side}_id"] = abs(score - float(scores[at])), int(ids[at])
-            else:
-                # What lies beyond is further away than all that was seen here.
-                row[f"{side}_slab"] = slab + step if slabs[0] <= slab + step <= slabs[1] else NOWHERE
-                if len(scores):
-                    row[f"{side}_gap"] = max(row[f"{side}_gap"], step * (float(scores[-1 if step > 0 else 0]) - score))
-                row[f"{side}_id"] = FREE
-        open_sides = [s for s in ("left", "right") if row[f"{s}_slab"] != NOWHERE and row[f"{s}_gap"] <= caliper]
-        if not open_sides:
+        best = None
+        for step, next_slab, gap, least_id in sides:
+            at = -1
+            if next_slab[rank] == slab:
+                start = int(here[rank])
+                at = controls.last(start, rank) if step < 0 else controls.first(start, rank)
+                if at >= 0:
+                    if step < 0:  # of equal scores, the smallest id comes first
+                        at = controls.first(int(first_equal[at]), rank)
+                    gap[rank], least_id[rank] = abs(score[rank] - scores[at]), ids[at]
+                else:
+                    # What lies beyond is further away than all that was seen here.
+                    next_slab[rank] = slab + step if slabs[0] <= slab + step <= slabs[1] else NOWHERE
+                    if len(scores):
+                        gap[rank] = max(gap[rank], step * (scores[-1 if step > 0 else 0] - score[rank]))
+                    least_id[rank] = FREE
+            if next_slab[rank] != NOWHERE and gap[rank] <= caliper:
+                option = (gap[rank], least_id[rank]), at, next_slab[rank]
+                if best is None or option[0] < best[0]:
+                    best = option
+        if best is None:
             continue
-        side = min(open_sides, key=lambda s: (row[f"{s}_gap"], row[f"{s}_id"]))
-        if side not in found:
-            row["slab"] = row[f"{side}_slab"]
-            moved.append(row)
+        _, at, target = best
+        if at < 0:
+            rows["slab"][rank] = target
+            moved.append(rank)
             continue
-        at = found[side]
-        if at in holder:
-            late = treated[holder[at]]
-            late["control_user_id"] = late["control_score"] = None
-            heapq.heappush(waiting, holder[at])
-        holder[at] = rank
+        late = controls.holder(at)
+        if late != FREE:
+            held[late] = -1
+            heapq.heappush(waiting, late)
+        held[rank] = at
         controls.hold(at, rank)
-        row["control_user_id"], row["control_score"] = int(ids[at]), float(scores[at])
-    return moved + [treated[r] for r in holder.values()]
-
-
-def _settled(order: Sequence[str], columns: Sequence[str], caliper: float) -> Callable:
-    def run(key: tuple, treated: pd.DataFrame, controls: pd.DataFrame) -> pd.DataFrame:
-        controls = controls.sort_values(["_block", "score", "control_user_id"])
-        of_block = controls.groupby("_block", sort=False).indices
-        treated = treated.sort_values(["_block", *order], na_position="first", kind="mergesort")
-        out = []
-        for block, rows in treated.groupby("_block", sort=False):
-            at = of_block.get(block, np.zeros(0, dtype=np.int64))
-            scores, ids = controls["score"].to_numpy(np.float64)[at], controls["control_user_id"].to_numpy(np.int64)[at]
-            slabs = int(rows["first_slab"].iloc[0]), int(rows["last_slab"].iloc[0])
+    return np.concatenate((np.flatnonzero(held >= 0), np.array(moved, dtype=np.int64)))
+
+
+def _sorted(table: pa.Table, columns: Sequence[str]) -> pa.Table:
+    return table.take(pc.sort_indices(table, sort_keys=[(c, "ascending") for c in columns], null_placement="at_start"))
+
+
+def _runs(names: pa.ChunkedArray) -> dict[str, slice]:
+    """Where the rows of each value of a sorted column stand."""
+    coded = pa.concat_arrays([pa.array([], names.type), *names.chunks]).dictionary_encode()
+    bounds = np.searchsorted(coded.indices.to_numpy(), np.arange(len(coded.dictionary) + 1)).tolist()
+    return dict(zip(coded.dictionary.to_pylist(), map(slice, bounds[:-1], bounds[1:]), strict=True))
+
+
+def _settled(order: Sequence[str], caliper: float) -> Callable:
+    """Settles all blocks of one slab. Columns stay Arrow and NumPy arrays, which are small and keep large ids exact."""
+
+    def run(key: tuple, treated: pa.Table, controls: pa.Table) -> pa.Table:
+        treated, controls = _sorted(treated, ["_block", *order, "score"]), _sorted(controls, ["_block", "score", "control_user_id"])
+        columns = {c: treated[c].to_numpy().copy() for c in STATE}
+        scores, ids = controls["score"].to_numpy(), controls["control_user_id"].to_numpy()
+        of_block = _runs(controls["_block"])
+        stay, found = [], []
+        for block, at in _runs(treated["_block"]).items():
+            rows = {c: v[at] for c, v in columns.items()}
+            own = of_block.get(block, slice(0, 0))
+            slabs = int(rows["first_slab"][0]), int(rows["last_slab"][0])
             if slabs[0] == slabs[1]:  # all its controls are here: one pass in order is enough
-                i, j = caliper_greedy(rows["score"].to_numpy(np.float64), scores, ids, caliper)
-                out.append(rows.iloc[i].assign(control_user_id=ids[j], control_score=scores[j]))
-                continue
-            held = rows["control_user_id"].notna()
-            records = rows.astype(object).where(rows.notna(), None).to_dict("records")
-            for r, h in zip(records, held, strict=True):
-                r["control_user_id"] = int(r["control_user_id"]) if h else None
-            if kept := settle(int(key[0]), slabs, scores, ids, records, caliper):
-                out.append(pd.DataFrame(kept, columns=columns))
-        out = [o for o in out if len(o)]
-        found = pd.concat(out, ignore_index=True) if out else treated.iloc[:0]
-        return found.astype({"control_user_id": "Int64", "control_score": "Float64"})[list(columns)]
+                kept, taken = caliper_greedy(rows["score"], scores[own], ids[own], caliper)
+                rows["held"][kept] = taken
+            else:
+                kept = settle(key[0].as_py(), slabs, scores[own], ids[own], rows, caliper)
+            stay.append(kept + at.start)
+            found.append(np.where(rows["held"][kept] < 0, -1, rows["held"][kept] + own.start))
+        stay, found = (np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in (stay, found))
+        result = treated.take(stay)
+        for c, v in columns.items():
+            result = result.set_column(result.schema.get_field_index(c), c, pa.array(v[stay], treated.schema.field(c).type))
+        held = pa.array(found, mask=found < 0)
+        return result.append_column("control_user_id", pa.array(ids).take(held)).append_column("control_score", pa.array(scores).take(held))
 
     return run
 
@@ -194,20 +212,22 @@ def match_in_slabs(
     # A row outside the range of its block's controls starts at the nearest end and has nothing on its other side.
     own, low, high = F.col("slab"), F.col("first_slab"), F.col("last_slab")
     rows = both.where(~is_control).join(ranges, "_block").select(
-        "_block", *order, "score", F.greatest(low, F.least(own, high)).alias("slab"), "first_slab", "last_slab",
-        F.lit(None).cast("long").alias("control_user_id"), F.lit(None).cast("double").alias("control_score"),
+        "_block", *order, "score", F.greatest(low, F.least(own, high)).alias("slab"), "first_slab", "last_slab", F.lit(-1).cast("long").alias("held"),
         F.when(own < low, NOWHERE).otherwise(F.least(own, high)).alias("left_slab"), F.lit(0.0).alias("left_gap"), F.lit(0).cast("long").alias("left_id"),
         F.when(own > high, NOWHERE).otherwise(F.greatest(own, low)).alias("right_slab"), F.lit(0.0).alias("right_gap"), F.lit(0).cast("long").alias("right_id"),
     )
-    run = _settled(order, rows.columns, caliper)
+    given = rows.columns
+    found = T.StructType([*rows.schema, T.StructField("control_user_id", T.LongType()), T.StructField("control_score", T.DoubleType())])
+    run = _settled(order, caliper)
     if slabs == 1:
-        return rows.groupBy("slab").cogroup(all_controls.groupBy("slab")).applyInPandas(run, rows.schema)
+        return rows.groupBy("slab").cogroup(all_controls.groupBy("slab")).applyInArrow(run, found)
     here, rest = all_controls, None
     while True:
-        moving = rows.groupBy("slab").cogroup(here.groupBy("slab")).applyInPandas(run, rows.schema)
+        moving = rows.groupBy("slab").cogroup(here.groupBy("slab")).applyInArrow(run, found)
         state = store(moving if rest is None else moving.unionByName(rest))
-        busy = store(state.where(F.col("control_user_id").isNull()).select("slab").distinct())
+        busy = store(state.where(F.col("held") < 0).select("slab").distinct())
         if busy.isEmpty():
             return state
         here = all_controls.join(busy, "slab", "left_semi")
-        rows, rest = (state.join(busy, "slab", how).select(*rows.columns) for how in ("left_semi", "left_anti"))
+        rows = state.join(busy, "slab", "left_semi").select(*given)
+        rest = state.join(busy, "slab", "left_anti").select(*found.names)

@@ -40,3 +40,12 @@ def test_small_slabs_equal_one_pass(spark, seed, n_treated, n_controls, levels,
     assert want and as_set(matching.stratified_match(scored, study, slab_rows=slab_rows)) == want
     assert as_set(matching.caliper_match(scored, study, slab_rows=slab_rows)) == global_match(rows, study.caliper)
     assert as_set(matching.exclusive_match(scored, study, slab_rows=slab_rows)) == exclusive(rows, study.caliper, 1)
+
+
+def test_ids_beyond_double_precision(spark):
+    big = 2**62
+    rows = [(big + i, "a", "x", "FR", 1, i / 4) for i in range(40)] + [(big + 1001 + 2 * i, None, None, "FR", 0, i / 4) for i in range(30)]
+    scored = spark.createDataFrame(rows, "user_id long, channel string, audience_type string, country string, treatment int, score double")
+    study = DEFAULT.with_(caliper=2.0, min_per_arm=1)
+    want = global_match(pd.DataFrame(rows, columns=["user_id", *SEG, "treatment", "score"]), study.caliper)
+    assert len(want) == 30 and as_set(matching.caliper_match(scored, study, slab_rows=12)) == want
