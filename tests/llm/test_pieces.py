@@ -1,5 +1,8 @@
 import os
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
 import sentencepiece
 
 from incrementum.llm import pieces
@@ -19,3 +22,18 @@ def test_ids_and_decoded_text_equal_the_library(spark, monkeypatch):
         assert got[i].ids == ids, t
         assert got[i].decoded == whole.decode(ids)
     assert pieces.encode_pieces(docs.limit(0), path).count() == 0
+
+
+def test_working_memory_does_not_grow_with_the_batch():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        run = pieces._encoder(SimpleNamespace(value=f.read()))
+
+    def peak(texts):
+        batch = pa.RecordBatch.from_pydict({"doc_id": range(texts), "text": ["some words " * 1000] * texts})
+        tracemalloc.start()
+        assert sum(out.num_rows for out in run([batch])) == texts
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return most
+
+    assert peak(360) < 1.3 * peak(90)
