@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from incrementum.llm import shingle_join
-from incrementum.llm.shingle_join import drop_similar, similar_groups
+from incrementum.llm.shingle_join import drop_similar, part_counts, similar_groups
 
 
 def brute_force(rows, width, percent):
@@ -84,3 +84,17 @@ def test_sets_are_compared_on_whole_hashes(monkeypatch):
         pair = pa.RecordBatch.from_pydict({"a": [1], "b": [2], "left": [one], "right": [right]})
         [found] = shingle_join._verify_rows(80)(iter([pair]))
         assert found.column(2).to_pylist() == [linked]
+
+
+def test_long_sets_that_differ_are_told_apart_by_part_counts():
+    r = np.random.default_rng(3)
+    base = np.sort(r.integers(0, 2**63, 5000, dtype=np.uint64) * np.uint64(2))
+    near = np.sort(np.concatenate((base[350:], r.integers(0, 2**63, 300, dtype=np.uint64))))
+    half = np.sort(np.concatenate((base[::2], r.integers(0, 2**63, 2500, dtype=np.uint64) * np.uint64(2))))
+    shorter = base[base % np.uint64(11) > 0]  # 4,545 and 5,000 shingles: the same number of bits or one less
+    cut = base[:4090]  # half as many parts as the next one
+    sets = [(base, near), (base, half), (base, shorter), (cut, base[:4700]), (cut[:1], cut[:1])]
+    pairs = pa.RecordBatch.from_pydict(
+        {"a": [*range(5)], "b": [*range(5)], "left": [part_counts(x) for x, _ in sets], "right": [part_counts(y) for _, y in sets]})
+    [kept] = shingle_join._near_rows(85)(iter([pairs]))
+    assert kept.column(0).to_pylist() == [0, 2, 3, 4]
