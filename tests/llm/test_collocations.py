@@ -2,7 +2,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from incrementum.llm.collocations import collocations
+import numpy as np
+import pyarrow as pa
+
+from incrementum.llm.collocations import BITMAP_BITS, PART_BITS, _packed_places, collocations
 
 
 def by_hand(rows, least, top, covered):
@@ -43,3 +46,13 @@ def test_equals_plain_counts(spark):
 def test_without_words(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert collocations(spark.createDataFrame([(None, None), ("...", "en")], "text string, lang string")).count() == 0
+
+
+def test_packed_places_take_two_bytes_each():
+    rng = np.random.default_rng(1)
+    found = [rng.integers(0, 1 << BITMAP_BITS, 400_000).astype(np.int32), np.repeat(np.int32([7, 70_000]), [50, 3])]
+    rows = _packed_places(found, 5)
+    assert rows.nbytes < 2.2 * 400_000
+    places = [(part << PART_BITS) + int(p) for part, packed in zip(*map(pa.Array.to_pylist, rows.columns), strict=True) for p in np.frombuffer(packed, np.uint16)]
+    every = Counter(np.concatenate(found).tolist())
+    assert Counter(places) == {place: min(n, 5) for place, n in every.items()}
