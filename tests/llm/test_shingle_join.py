@@ -8,6 +8,7 @@ import pytest
 
 from incrementum.llm import shingle_join
 from incrementum.llm.shingle_join import drop_similar, part_counts, similar_groups
+from incrementum.llm.storage import stored
 
 
 def brute_force(rows, width, percent):
@@ -98,3 +99,21 @@ def test_long_sets_that_differ_are_told_apart_by_part_counts():
         {"a": [*range(5)], "b": [*range(5)], "left": [part_counts(x) for x, _ in sets], "right": [part_counts(y) for _, y in sets]})
     [kept] = shingle_join._near_rows(85)(iter([pairs]))
     assert kept.column(0).to_pylist() == [0, 2, 3, 4]
+
+
+def test_near_copies_meet_few_others(spark, monkeypatch):
+    rng = random.Random(3)
+    base, compared = [f"w{i}" for i in range(200)], []
+    # Made-up copies of one text, each with another word changed.
+    texts = [" ".join([*base[:at], f"new{i}", *base[at + 1 :]]) for i in range(400) for at in [rng.randrange(200)]]
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    found = shingle_join.similar_groups(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(compared) <= 5 * len(texts)
