@@ -41,17 +41,19 @@ def merge_impressions_batch(batch: DataFrame, batch_id: int, target_path: str, q
     """Merge one micro-batch into the target; returns the event dates it touched."""
     spark = batch.sparkSession
     ok = F.col("impression_id").isNotNull() & F.col("impression_ts").isNotNull()
-    batch.where(~ok).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-    rows = batch.where(ok).withColumn("event_date", utc_date("impression_ts")).dropDuplicates(["impression_id"])
-    # Used twice (dates, then the write); a lost cached block is recomputed from the batch's files.
-    cached = rows.cache()
+    # Rejected rows are numbered, so that dropping repeats keeps them all.
+    numbered = batch.withColumn("_rejected", F.when(~ok, F.monotonically_increasing_id()))
+    distinct = numbered.dropDuplicates(["impression_id", "_rejected"]).drop("_rejected").withColumn("event_date", utc_date("impression_ts"))
+    # Used three times (quarantine, dates, then the write); a lost cached block is recomputed from the batch's files.
+    cached = distinct.cache()
     try:
-        dates = [r["event_date"] for r in cached.select("event_date").distinct().limit(MAX_DATES_PER_BATCH + 1).collect()]
+        cached.where(~ok).drop("event_date").write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        rows = cached.where(ok)
+        dates = [r["event_date"] for r in rows.select("event_date").distinct().limit(MAX_DATES_PER_BATCH + 1).collect()]
         if len(dates) > MAX_DATES_PER_BATCH:
             raise ValueError(f"a batch spans more than {MAX_DATES_PER_BATCH} event dates; lower maxFilesPerTrigger")
         if not dates:
             return []
-        rows = cached
         if _exists(spark, target_path):
             seen = spark.read.parquet(target_path).where(F.col("event_date").isin(dates)).select("event_date", "impression_id")
             rows = rows.join(seen, ["event_date", "impression_id"], "left_anti")
