stratified_match: find the exposed users once instead of twice

Symptom: Each matcher scanned and de-duplicated all impressions twice, once for the treated rows and once more to keep exposed users out of the controls.
Evidence: On 2.0 million impressions the query read 4.80 million rows, shuffled 221 MB and took 0.24 GB of disk; the second removal of repeats alone shuffled 71 MB.
Fix: The exposed users and their segments are stored once, and both arms start from that table.
Effect: at 1 GB of input CPU 568 -> 528 s, shuffle 2.17 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.72 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 418 -> 397 MB; at 6 GB of input CPU 2128 -> 1674 s, shuffle 14.28 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.33 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 570 -> 554 MB; with hot keys, at 1 GB of input CPU 580 -> 515 s, shuffle 2.09 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.71 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 418 -> 396 MB.

@@ -165,8 +165,15 @@ def frequency_cap_waste(spark: SparkSession, root: str, study: Study = DEFAULT)
 
 
 def _scored(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
-    """Modelling rows with the fixed score, materialised once for the matchers."""
-    return matching.materialize(matching.scored_rows(_psm(spark, root, study)))
+    """Modelling rows with the fixed score, materialised once for the matchers.
+
+    Exposure is stored first: both arms need it, and it takes a scan and a shuffle of all impressions. Scores need no
+    delivery totals, so none are computed.
+    """
+    exposed = matching.materialize(treated_users(spark, root, study).select(*matching.ROW_KEY))
+    treated = exposed.withColumns({c: F.lit(None) for c in ("total_impressions", "total_spend_eur")})
+    logs = (_t(spark, root, n) for n in ("impressions", "conversions", "site_sessions", "user_features"))
+    return matching.materialize(matching.scored_rows(cohorts.psm_dataset(*logs, study, treated=treated)))
 
 
 def seeded_sample(spark: SparkSession, root: str, study: Study = DEFAULT) -> DataFrame:
